@@ -130,21 +130,34 @@ def match_histogram(events: DataFrame, catalog: DataFrame) -> DataFrame:
     return counted.groupBy("n_matches").agg(F.count(F.lit(1)).alias("n_uris"))
 
 
+def candidates_from_matches(keys: DataFrame, matches: DataFrame, catalog: DataFrame, stats: CatalogStats) -> DataFrame:
+    """Key candidates from URI matches: equi-joins on request_uri, then on (method, regexp).
+
+    ``keys`` holds distinct (request_uri, verb) rows; ``matches`` holds
+    (request_uri, regexp) pairs from ``match_uris``.  Catalog duplicates are
+    kept; keys whose verb selects no method drop out.
+    """
+    ops = catalog.select("method", "regexp", "id")
+    ops = F.broadcast(ops) if stats.broadcastable else ops
+    return (
+        keys.select(*KEY, verb_to_method("verb").alias("method"))
+        .filter(F.col("method").isNotNull())
+        .join(matches, "request_uri", "inner")
+        .join(ops, ["method", "regexp"], "inner")
+        .select(*KEY, "method", "regexp", "id")
+    )
+
+
 def key_candidates(keys: DataFrame, catalog: DataFrame, stats: CatalogStats | None = None) -> DataFrame:
     """Catalog rows whose method fits the key's verb and whose pattern matches its URI.
 
-    ``keys`` holds distinct (request_uri, verb) rows, plus any columns to carry.
-    Output: the key columns, method, regexp and id, one row per fitting catalog
-    row (catalog duplicates kept).  Keys whose verb selects no method drop out.
+    Each distinct URI is tested once against each distinct pattern, whatever the
+    verbs and methods, then method and catalog rows come from equi-joins.
     """
     stats = stats or validate_catalog(catalog)
-    index = _pattern_index(catalog.select("method", "regexp").distinct(), stats)
-    with_method = keys.withColumn("method", verb_to_method("verb")).filter(F.col("method").isNotNull())
-    spread = with_method.repartition(work_partitions(keys), *KEY)
-    matched = _regex_join(spread, index, ["method"])
-    ops = catalog.select("method", "regexp", "id")
-    ops = F.broadcast(ops) if stats.broadcastable else ops
-    return matched.join(ops, ["method", "regexp"], "inner")
+    known = keys.select(*KEY).filter(verb_to_method("verb").isNotNull())
+    matches = match_uris(known.select("request_uri").distinct(), catalog, stats)
+    return candidates_from_matches(known, matches, catalog, stats)
 
 
 def operation_candidates(events: DataFrame, catalog: DataFrame, stats: CatalogStats | None = None) -> DataFrame:

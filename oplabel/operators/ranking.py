@@ -49,3 +49,35 @@ def global_rank(
         .withColumn(rank_col, (F.col("__offset") + F.col(local)).cast("bigint"))
         .drop(pid, local, "__offset")
     )
+
+
+def running_sum(
+    df: DataFrame,
+    order_by: str,
+    columns: Sequence[str],
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """``df`` with ``columns`` replaced by their running sums in ``order_by`` order.
+
+    ``order_by`` must be unique.  As in ``global_rank``, each range partition
+    sums its own rows and a table of per-partition totals, one row per
+    partition, supplies the offsets.
+    """
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    n = num_partitions or max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    pid = "__pid"
+    ranged = df.repartitionByRange(n, order_by).withColumn(pid, F.spark_partition_id()).checkpoint(eager=True)
+    upto = Window.partitionBy(pid).orderBy(order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = ranged.select(
+        *[F.col(c) for c in df.columns if c not in columns],
+        pid,
+        *[F.sum(c).over(upto).alias(c) for c in columns],
+    )
+    totals = ranged.groupBy(pid).agg(*[F.sum(c).alias(f"__t_{c}") for c in columns])
+    before = Window.orderBy(pid).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(pid, *[F.coalesce(F.sum(f"__t_{c}").over(before), F.lit(0)).alias(f"__o_{c}") for c in columns])
+    summed = local.join(F.broadcast(offsets), pid, "inner")
+    return summed.select(
+        *[(F.col(c) + F.col(f"__o_{c}")).cast("bigint").alias(c) if c in columns else F.col(c) for c in df.columns]
+    )

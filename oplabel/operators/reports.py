@@ -18,7 +18,13 @@ from oplabel.functions.keys import concat_key
 from oplabel.functions.patterns import pattern_bytes
 from oplabel.functions.verbs import verb_to_method
 from oplabel.operators.catalog import CatalogStats, validate_catalog
-from oplabel.operators.matching import is_pending, match_uris, pending_keys, pending_rows
+from oplabel.operators.matching import (
+    candidates_from_matches,
+    is_pending,
+    match_uris,
+    pending_keys,
+    pending_rows,
+)
 from oplabel.operators.resolve import best_operation_per_key, sibling_labels
 from oplabel.schema import KEY
 
@@ -40,20 +46,12 @@ def analyse_keys(events: DataFrame, catalog: DataFrame, stats: CatalogStats | No
     keys = pending_keys(events).withColumn("method", verb_to_method("verb"))
     uris = pending_rows(events).select("request_uri").distinct()
     matches = match_uris(uris, catalog, stats)
-    ops = catalog.select("method", "regexp", "id")
-    ops = F.broadcast(ops) if stats.broadcastable else ops
-    candidates = (
-        keys.filter(F.col("method").isNotNull())
-        .select(*KEY, "method")
-        .join(matches, "request_uri", "inner")
-        .join(ops, ["method", "regexp"], "inner")
-        .select(*KEY, "method", "regexp", "id")
-    )
+    candidates = candidates_from_matches(keys.select(*KEY), matches, catalog, stats)
     return KeyAnalysis(keys, matches, candidates, best_operation_per_key(candidates))
 
 
-def key_status(events: DataFrame, catalog: DataFrame, analysis: KeyAnalysis | None = None) -> DataFrame:
-    """Every pending key with why it can or cannot be labelled, and its winner if any."""
+def key_status_detail(events: DataFrame, catalog: DataFrame, analysis: KeyAnalysis | None = None) -> DataFrame:
+    """Every pending key with its status, winner, pending rows and method."""
     a = analysis or analyse_keys(events, catalog)
     matched = a.matches.select("request_uri").distinct().withColumn("uri_matched", F.lit(True))
     w = a.winners.select(*KEY, "op_id", "n_candidates")
@@ -68,9 +66,19 @@ def key_status(events: DataFrame, catalog: DataFrame, analysis: KeyAnalysis | No
     return joined.select(*KEY, status.alias("status"), "op_id", "n_pending", "method")
 
 
+def key_status(events: DataFrame, catalog: DataFrame, analysis: KeyAnalysis | None = None) -> DataFrame:
+    """Every pending key with why it can or cannot be labelled, and its winner if any.
+
+    Statuses, first that applies: ``no_pattern`` (the URI matches no pattern),
+    ``unknown_verb`` (the verb selects no method), ``no_operation`` (no
+    candidate), ``ambiguous`` (several candidate rows) and ``unique``.
+    """
+    return key_status_detail(events, catalog, analysis).select(*KEY, "status", "op_id")
+
+
 def key_status_counts(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Pending keys and pending rows per status."""
-    return key_status(events, catalog).groupBy("status").agg(
+    return key_status_detail(events, catalog).groupBy("status").agg(
         F.count(F.lit(1)).alias("n_keys"), F.sum("n_pending").cast("bigint").alias("n_pending")
     )
 
@@ -86,7 +94,7 @@ def unmatched_uris(events: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def unknown_verbs(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Pending keys whose URI matched some pattern but whose verb selects no method."""
-    return key_status(events, catalog).filter(F.col("status") == "unknown_verb").select(*KEY, "n_pending")
+    return key_status_detail(events, catalog).filter(F.col("status") == "unknown_verb").select(*KEY, "n_pending")
 
 
 def keys_without_operation(events: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -94,7 +102,7 @@ def keys_without_operation(events: DataFrame, catalog: DataFrame) -> DataFrame:
     a = analyse_keys(events, catalog)
     per_uri = a.matches.groupBy("request_uri").agg(F.sort_array(F.collect_list("regexp")).alias("regexps"))
     return (
-        key_status(events, catalog, a)
+        key_status_detail(events, catalog, a)
         .filter(F.col("status") == "no_operation")
         .join(per_uri, "request_uri", "inner")
         .select(*KEY, "method", "regexps")
@@ -163,12 +171,19 @@ def verb_methods(events: DataFrame) -> DataFrame:
 
 
 def estimate_match_work(events: DataFrame, catalog: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Size of the regex join before running it: approximate distinct pending URIs times patterns."""
-    n_uris = pending_rows(events).agg(F.approx_count_distinct("request_uri", rsd).cast("double").alias("n_uris"))
-    n_patterns = catalog.agg(F.count_distinct("regexp").cast("double").alias("n_patterns"))
-    return n_uris.crossJoin(n_patterns).select(
-        "n_uris", "n_patterns", (F.col("n_uris") * F.col("n_patterns")).alias("n_tests")
+    """Size of the regex join before running it: approximate distinct pending URIs times patterns.
+
+    Both counts come from one aggregate over the pending URIs and the catalog
+    patterns side by side; the URI count is a HyperLogLog++ sketch, so its cost
+    does not grow with the number of distinct URIs.
+    """
+    uris = pending_rows(events).select(F.col("request_uri").alias("value"), F.lit(True).alias("is_uri"))
+    patterns = catalog.select(F.col("regexp").alias("value"), F.lit(False).alias("is_uri"))
+    counted = uris.unionByName(patterns).agg(
+        F.approx_count_distinct(F.when(F.col("is_uri"), F.col("value")), rsd).cast("double").alias("n_uris"),
+        F.count_distinct(F.when(~F.col("is_uri"), F.col("value"))).cast("double").alias("n_patterns"),
     )
+    return counted.select("n_uris", "n_patterns", (F.col("n_uris") * F.col("n_patterns")).alias("n_tests"))
 
 
 def conflicting_labels(events: DataFrame) -> DataFrame:
@@ -216,18 +231,25 @@ def label_changes(events: DataFrame, catalog: DataFrame, stats: CatalogStats | N
 
 
 def run_summary(events: DataFrame, catalog: DataFrame, stats: CatalogStats | None = None) -> DataFrame:
-    """Totals of one overwrite labelling run: URIs, patterns, rows written and rows changed."""
+    """Totals of one overwrite labelling run: URIs, patterns, rows written and rows changed.
+
+    One pass over the log joined with the key winners gives all three row
+    totals; the pattern count comes from the catalog check.
+    """
     from oplabel.operators.labelling import key_winners
 
     stats = stats or validate_catalog(catalog)
     w = key_winners(events, catalog, stats).select(*KEY, F.col("op_id").alias("new_op_id"))
-    written = events.join(w, KEY, "inner").agg(
-        F.count(F.lit(1)).alias("n_updated"),
-        F.count_if(~F.col("op_id").eqNullSafe(F.col("new_op_id"))).alias("n_changed"),
-    )
-    n_uris = pending_rows(events).agg(F.count_distinct("request_uri").alias("n_uris"))
-    return n_uris.crossJoin(written).select(
-        "n_uris", F.lit(stats.n_patterns).cast("bigint").alias("n_patterns"), "n_updated", "n_changed"
+    written = F.col("new_op_id").isNotNull()
+    return (
+        events.select(*KEY, "op_id")
+        .join(w, KEY, "left")
+        .agg(
+            F.count_distinct(F.when(is_pending(), F.col("request_uri"))).alias("n_uris"),
+            F.count_if(written).alias("n_updated"),
+            F.count_if(written & ~F.col("op_id").eqNullSafe(F.col("new_op_id"))).alias("n_changed"),
+        )
+        .select("n_uris", F.lit(stats.n_patterns).cast("bigint").alias("n_patterns"), "n_updated", "n_changed")
     )
 
 
