@@ -8,9 +8,9 @@ against every pattern, both sides are bucketed by literal prefix
 (``oplabel.functions.patterns``) and hash-joined on (level, prefix); only the
 patterns whose literal prefix starts the URI reach the regular expression.
 
-The distinct URIs are explicitly repartitioned before the join: the data is
-small in bytes but heavy in CPU, and adaptive execution would otherwise merge it
-into a handful of tasks.
+The distinct URIs are explicitly dealt round-robin over all cores before the
+join: the data is small in bytes but heavy in CPU, and adaptive execution would
+otherwise merge it into a handful of tasks.
 """
 
 from __future__ import annotations
@@ -99,7 +99,10 @@ def match_uris(uris: DataFrame, catalog: DataFrame, stats: CatalogStats | None =
     """
     stats = stats or validate_catalog(catalog)
     index = _pattern_index(catalog.select("regexp").distinct(), stats)
-    spread = uris.select("request_uri").repartition(work_partitions(uris), "request_uri")
+    # Round-robin, not by key: a hash repartition on request_uri would be merged
+    # with the distinct's own shuffle, which adaptive execution then coalesces
+    # into a few tasks because the URIs are few bytes.
+    spread = uris.select("request_uri").repartition(work_partitions(uris))
     return _regex_join(spread, index, []).select("request_uri", "regexp")
 
 

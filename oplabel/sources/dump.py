@@ -38,6 +38,7 @@ from oplabel.functions.copytext import (
     is_null_field,
     split_fields,
 )
+from oplabel.sources.tables import spread
 from oplabel.schema import (
     CATALOG_COLUMNS,
     CATALOG_NOT_NULL,
@@ -88,10 +89,6 @@ EVENT_DUMP = DumpSpec(
 CATALOG_DUMP = DumpSpec(columns=CATALOG_COLUMNS, not_null=CATALOG_NOT_NULL)
 
 
-def _field(i: int) -> Column:
-    return F.col("__fields").getItem(i)
-
-
 def valid_json(text: Column) -> Column:
     """True if ``text`` is one complete JSON value.
 
@@ -108,16 +105,15 @@ def valid_json(text: Column) -> Column:
 def parse_timestamp(text: Column) -> Column:
     """A dump timestamp as an instant, or NULL when it is malformed or names no real instant.
 
-    Fractions keep microseconds; further digits are cut off.
+    The text is cut at fixed places (the date and time take 19 characters),
+    fractions keep microseconds and further digits are cut off.  ``text``
+    should be a column reference: it is used several times.
     """
-    date = F.regexp_extract(text, TIMESTAMP_TEXT, 1)
-    time = F.regexp_extract(text, TIMESTAMP_TEXT, 2)
-    frac = F.rpad(F.substring(F.regexp_extract(text, TIMESTAMP_TEXT, 4), 1, 6), 6, "0")
-    sign = F.regexp_extract(text, TIMESTAMP_TEXT, 5)
-    hh = F.regexp_extract(text, TIMESTAMP_TEXT, 6)
-    mm = F.regexp_extract(text, TIMESTAMP_TEXT, 8)
-    offset = F.concat(sign, hh, F.lit(":"), F.when(mm == "", F.lit("00")).otherwise(mm))
-    iso = F.concat(date, F.lit(" "), time, F.lit("."), frac, offset)
+    rest = F.substring(text, 20, 1 << 20)
+    frac = F.regexp_extract(rest, r"^\.(\d+)", 1)
+    offset = F.regexp_extract(rest, r"([+-][0-9:]+)$", 1)
+    offset = F.when(F.length(offset) == 3, F.concat(offset, F.lit(":00"))).otherwise(offset)
+    iso = F.concat(F.substring(text, 1, 19), F.lit("."), F.rpad(F.substring(frac, 1, 6), 6, "0"), offset)
     parsed = F.try_to_timestamp(iso, F.lit("yyyy-MM-dd HH:mm:ss.SSSSSSXXX"))
     return F.when(text.rlike(TIMESTAMP_TEXT), parsed)
 
@@ -127,53 +123,72 @@ def decode_dump(lines: DataFrame, spec: DumpSpec) -> DataFrame:
 
     Flags are independent tests; ``reason`` is the first rule that applies, or
     NULL for an accepted line.  Per-column flags are kept as boolean arrays in
-    column order (``__escape``, ``__not_null``, ``__json``, ``__timestamp``,
-    ``__uuid``), for the per-column counts of ``check_dump``.
+    column order (``__escape``, ``__not_null``, ``__uuid``, ``__timestamp``,
+    ``__json``), for the per-column counts of ``check_dump``.
+
+    Decoding runs in steps, each a projection over the previous one, so every
+    field is split, unescaped and parsed once even though several tests read it.
     """
     cols = list(spec.columns)
-    data = lines.filter(F.col("line") != F.lit(END_OF_DATA)).select(
+    raw_name = {c: f"__raw_{i}" for i, c in enumerate(cols)}
+    dec_name = {c: f"__dec_{i}" for i, c in enumerate(cols)}
+    ts_name = {c: f"__ts_{i}" for i, c in enumerate(cols)}
+
+    fields = spread(lines.filter(F.col("line") != F.lit(END_OF_DATA))).select(
         "line_no", "line", split_fields("line").alias("__fields")
     )
     n_ok = F.size("__fields") == spec.n_fields
-    raw = {c: _field(i) for i, c in enumerate(cols)}
-    decoded = {c: copy_unescape(raw[c]) for c in cols}
+    split = fields.select(
+        "line_no",
+        (~n_ok).alias("__field_count"),
+        F.col("line").contains("\r").alias("__carriage_return"),
+        *[F.when(n_ok, F.col("__fields").getItem(i)).alias(raw_name[c]) for i, c in enumerate(cols)],
+    )
+    decoded = split.select(
+        "*", *[copy_unescape(F.col(raw_name[c])).alias(dec_name[c]) for c in cols]
+    )
+    parsed = decoded.select(
+        "*", *[parse_timestamp(F.col(dec_name[c])).alias(ts_name[c]) for c in spec.timestamp_columns]
+    )
 
-    escape = [has_bad_escape(raw[c]) for c in cols]
-    not_null = [is_null_field(raw[c]) if c in spec.not_null else F.lit(False) for c in cols]
+    def dec(c: str) -> Column:
+        return F.col(dec_name[c])
+
+    escape = [has_bad_escape(F.col(raw_name[c])) for c in cols]
+    not_null = [is_null_field(F.col(raw_name[c])) if c in spec.not_null else F.lit(False) for c in cols]
     uuid = [
-        (decoded[c].isNotNull() & ~decoded[c].rlike(UUID_PATTERN)) if c in spec.uuid_columns else F.lit(False)
+        (dec(c).isNotNull() & ~dec(c).rlike(UUID_PATTERN)) if c in spec.uuid_columns else F.lit(False)
         for c in cols
     ]
-    ts_values = {c: parse_timestamp(decoded[c]) for c in spec.timestamp_columns}
     timestamp = [
-        (decoded[c].isNotNull() & ts_values[c].isNull()) if c in spec.timestamp_columns else F.lit(False)
+        (dec(c).isNotNull() & F.col(ts_name[c]).isNull()) if c in spec.timestamp_columns else F.lit(False)
         for c in cols
     ]
     json = [
-        (decoded[c].isNotNull() & ~valid_json(decoded[c])) if c in spec.json_columns else F.lit(False)
+        (dec(c).isNotNull() & ~valid_json(dec(c))) if c in spec.json_columns else F.lit(False)
         for c in cols
     ]
 
     def typed(c: str) -> Column:
         if c in spec.timestamp_columns:
-            return ts_values[c]
+            return F.col(ts_name[c])
         if c in spec.lower_case:
-            return F.lower(decoded[c])
-        return decoded[c]
+            return F.lower(dec(c))
+        return dec(c)
 
     def guarded(flags: list[Column]) -> Column:
-        return F.when(n_ok, F.array(*[F.coalesce(f, F.lit(False)) for f in flags]))
+        return F.when(~F.col("__field_count"), F.array(*[F.coalesce(f, F.lit(False)) for f in flags]))
 
-    out = data.select(
+    out = parsed.select(
         "line_no",
-        (~n_ok).alias("__field_count"),
-        F.col("line").contains("\r").alias("__carriage_return"),
+        "__field_count",
+        "__carriage_return",
         guarded(escape).alias("__escape"),
         guarded(not_null).alias("__not_null"),
         guarded(uuid).alias("__uuid"),
         guarded(timestamp).alias("__timestamp"),
         guarded(json).alias("__json"),
-        *[F.when(n_ok, typed(c)).alias(c) for c in cols],
+        *[typed(c).alias(c) for c in cols],
     )
 
     def any_of(name: str) -> Column:
