@@ -12,6 +12,7 @@ def spark(tmp_path_factory):
         .appName("oplabel-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "4g")
         .config("spark.checkpoint.dir", str(checkpoints))
@@ -26,3 +27,14 @@ def spark(tmp_path_factory):
 def data_dir():
     """Folder holding the sf0.001, sf0.01 and sf0.1 table folders."""
     return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def small_dir(data_dir):
+    return os.path.join(data_dir, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(data_dir):
+    """Small tables with nulls, repeated rows and repeated keys."""
+    return os.path.join(data_dir, "odd")
