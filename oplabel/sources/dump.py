@@ -320,3 +320,14 @@ def encode_dump(df: DataFrame, columns: Sequence[str], timestamp_columns: Sequen
 def write_text(lines: DataFrame, path: str) -> None:
     """Write the ``line`` column as plain text files, no header, one line per row."""
     lines.select("line").write.mode("errorifexists").text(path)
+
+
+def read_dump_text(spark, path: str) -> DataFrame:
+    """A COPY text file (or folder of them) as ``(line_no, line)`` rows, read in parallel splits.
+
+    ``line_no`` is unique and grows with the position in each file, but is not
+    contiguous; it identifies quarantined lines.
+    """
+    return spark.read.text(path).select(
+        F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("line")
+    )
