@@ -68,8 +68,22 @@ def read_event_stream(spark: SparkSession, path: str, files_per_batch: int | Non
     return reader.parquet(folder)
 
 
+def _batch_complete(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(_join(path, "_SUCCESS"))
+    return bool(marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker))
+
+
 def _write_batch(df: DataFrame, sink: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(_join(sink, f"{BATCH_DIR}{batch_id}"))
+    """Write one micro-batch's output folder; a retry finds it complete and leaves it.
+
+    Outputs depend only on the batch's rows, so a complete folder from an
+    earlier attempt is already right.  An incomplete one, left by this job's
+    failed attempt, is replaced.
+    """
+    path = _join(sink, f"{BATCH_DIR}{batch_id}")
+    if not _batch_complete(df.sparkSession, path):
+        df.write.mode("overwrite").parquet(path)
 
 
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
@@ -174,7 +188,7 @@ def stream_hits_per_operation(
         labelled = label_batch(batch, catalog, stats).select("op_id", *EVENT_KEY)
         _write_batch(labelled, events_sink, batch_id)
         seen = spark.read.parquet(events_sink).select("op_id", *EVENT_KEY)
-        counts_of(seen).write.mode("overwrite").parquet(_join(paths.sink, f"counts/{BATCH_DIR}{batch_id}"))
+        _write_batch(counts_of(seen), _join(paths.sink, "counts"), batch_id)
 
     _run(stream, handle, paths.checkpoint)
     schema = "op_id string, audit_id string, stage string"
