@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oplabel.llm.texts import WHITE_SPACE, read_documents, text_or_empty
+from oplabel.llm.texts import WHITE_SPACE, keep_rows, read_documents, text_or_empty
 from oplabel.sources.storage import write_snapshot
 
 BLOCK_CHARS = 8192
@@ -109,6 +109,11 @@ def find_copies(
     )
 
 
+def drop_copies(docs: DataFrame) -> DataFrame:
+    """The rows without exact copies: of equal texts the row with the smallest id stays."""
+    return keep_rows(docs, find_copies(docs))
+
+
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the copy that stays in its place."""
     return find_copies(read_documents(spark, tables_dir, "doc_id", "text"))

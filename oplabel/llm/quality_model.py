@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from oplabel.llm.texts import ROWS_AT_ONCE, read_documents, text_or_empty
+from oplabel.llm.texts import ROWS_AT_ONCE, keep_rows, read_documents, text_or_empty
 from oplabel.sources.tables import table_path
 
 BUCKET_BITS = 18
@@ -185,6 +185,11 @@ def classify(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text
     )
 
 
+def drop_poor(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows that the classifier predicts to be of good quality."""
+    return keep_rows(docs, classify(docs, labels).select("doc_id", (F.col("predicted") == 1).alias("kept")))
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quality score of every document."""
     labels = spark.read.parquet(table_path(tables_dir, "labels"))

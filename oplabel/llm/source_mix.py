@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oplabel.llm.texts import WHITE_SPACE, read_documents, text_or_empty
+from oplabel.llm.texts import WHITE_SPACE, keep_rows, read_documents, text_or_empty
 from oplabel.sources.storage import write_snapshot
 
 #: How far natural shares are evened out: a share s becomes s ** exponent, scaled to sum to one.
@@ -123,6 +123,12 @@ def n_words(docs: DataFrame) -> Column:
     return F.size(F.array_remove(F.split(text_or_empty(docs), WHITE_SPACE), ""))
 
 
+def sample_mix(docs: DataFrame) -> DataFrame:
+    """The rows that a draw by their probabilities takes into the mixture."""
+    topical = with_topic(docs)
+    return keep_rows(docs, keep_probabilities(topical, n_words(topical)).select("doc_id", F.col("sampled").alias("kept")))
+
+
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's probability in the mixture, and whether it is sampled."""
     docs = with_topic(read_documents(spark, tables_dir, "doc_id", "text", "source", "lang"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from oplabel.sources.storage import write_snapshot
 from oplabel.sources.tables import table_path
 
 ROWS_AT_ONCE = 256
@@ -47,3 +48,20 @@ def map_texts(
                 yield pa.RecordBatch.from_arrays([part.column(0).cast(arrow[0].type), *columns], schema=arrow)
 
     return source.mapInArrow(run, schema)
+
+
+def keep_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The whole rows of ``docs`` whose ``doc_id`` has a ``kept`` verdict.
+
+    Ids are unique in a sound corpus.  Of rows that repeat both id and text, one stays.
+    """
+    odd = write_snapshot(
+        verdicts.groupBy(F.col("doc_id").alias("id")).agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n"))
+        .filter("not kept or n > 1"), name="verdicts",
+    )
+    same_id = docs["doc_id"].eqNullSafe(F.col("id"))
+    repeated = odd.filter("kept and n > 1").select("id")
+    if repeated.isEmpty():
+        return docs.join(odd.select("id"), same_id, "left_anti")
+    once = docs.join(repeated, same_id, "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(odd.select("id"), same_id, "left_anti").unionByName(once)
