@@ -7,15 +7,17 @@ Partitions are counted per band of set sizes, and sets near the edge of a band a
 
 Groups that share a signature can be large, so they aren't turned into pairs.  Parity sketches bound the difference of
 two sets from below, and each group proposes only pairs that would join two components.  Proposals are checked
-against the whole texts, components grow, and groups that still span several components propose again, until no
-untested pair could be a link.  The result is the same as that of comparing every document with every other.
+against the whole texts, components grow, and groups in which a proposal failed propose again, until no untested pair
+could be a link.  The result is the same as that of comparing every document with every other.
 
 Shingles and sets are identified by 64-bit hashes.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -31,9 +33,9 @@ SHINGLE_WORDS = 5
 BAND_RATIO = 1.5
 
 _U = np.uint64
+_rng = np.random.default_rng(20240229)
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
-_rng = np.random.default_rng(20240229)
 _BYTE = _rng.integers(0, 2**64, 256, dtype=np.uint64)
 _ODD = _rng.integers(0, 2**64, 64, dtype=np.uint64) | _U(1)
 
@@ -44,58 +46,71 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> _U(32))
 
 
-def _powers(n: int) -> np.ndarray:
-    out = np.full(n, _ODD[2], dtype=np.uint64)
+def _powers(base: int, n: int) -> np.ndarray:
+    out = np.full(n, base, dtype=np.uint64)
     out[:1] = 1
     return np.multiply.accumulate(out)
 
 
+_BASE = int(_ODD[2])
+_USUAL_BYTES = 1 << 17
+_UP, _DOWN = _powers(_BASE, _USUAL_BYTES), _powers(pow(_BASE, -1, 2**64), _USUAL_BYTES)
+
+
+def _words(text: bytes) -> np.ndarray:
+    """A hash of every word: the difference of running sums at its ends, moved to the origin."""
+    codes = np.frombuffer(text, dtype=np.uint8)
+    up, down = (_UP, _DOWN) if len(codes) < _USUAL_BYTES else (
+        _powers(_BASE, len(codes)), _powers(pow(_BASE, -1, 2**64), len(codes))
+    )
+    sums = np.cumsum(_BYTE[codes] * up[: len(codes)], dtype=np.uint64)
+    space = _SPACE[codes]
+    edges = np.flatnonzero(space[1:] != space[:-1])  # the last byte before each word, and each word's last
+    before, last = edges[::2], edges[1::2]
+    return _mix((sums[last] - sums[before]) * down[before] + (last - before).astype(np.uint64))
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])]
+
+
 def shingles(text: str) -> np.ndarray:
     """The distinct five-word shingles of a text, as sorted hashes; a shorter text is one shingle, an empty one none.
 
     A-Z count as lower case, and words are parted by ASCII white space.
     """
-    codes = np.frombuffer(b" " + text.encode("utf-8", "replace").lower() + b" ", dtype=np.uint8)
-    space = _SPACE[codes]
-    begins = np.flatnonzero(space[:-1] & ~space[1:]) + 1
-    if not len(begins):
-        return np.zeros(0, dtype=np.uint64)
-    ends = np.flatnonzero(~space[:-1] & space[1:]) + 1
-    lengths = ends - begins
-    letters = ~space
-    place = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    values = _BYTE[codes[letters]] * _powers(int(lengths.max()))[place]
-    words = _mix(np.add.reduceat(values, np.cumsum(lengths) - lengths) + lengths.astype(np.uint64))
+    words = _words(b" " + text.encode("utf-8", "replace").lower() + b" ")
+    if not len(words):
+        return words
     size = min(SHINGLE_WORDS, len(words))
     count = len(words) - size + 1
     total = np.full(count, _U(size), dtype=np.uint64)
     for k in range(size):
         total = total * _ODD[3] + words[k : k + count]
-    return np.unique(_mix(total))
+    return _distinct(_mix(total))
 
 
 def set_key(found: np.ndarray) -> int:
     """One number for a set of shingles."""
-    return int(_mix(_mix(found ^ _ODD[4]).sum(dtype=np.uint64, keepdims=True)).view(np.int64)[0])
+    return int.from_bytes(blake2b(found.tobytes(), digest_size=8).digest(), signed=True)
 
 
-def _band_start(band: int) -> int:
-    return int(np.ceil(BAND_RATIO**band))
+#: The smallest set of each size band.
+BAND_STARTS = [int(np.ceil(BAND_RATIO**band)) for band in range(80)]
 
 
 def bands(n: int) -> list[int]:
     """The size bands in which a set of n shingles is signed: its own, and the next if a similar set may lie there."""
-    own = 0
-    while _band_start(own + 1) <= n:
-        own += 1
-    return [own, own + 1] if 5 * n >= 4 * _band_start(own + 1) else [own]
+    own = bisect_right(BAND_STARTS, n) - 1
+    return [own, own + 1] if 5 * n >= 4 * BAND_STARTS[own + 1] else [own]
 
 
 def _partitions(band: int) -> int:
     """Enough partitions for every set of the band to fill more than a quarter of its size, with ample room for chance."""
-    largest = _band_start(band + 1)
-    per_partition = 3 if largest > 160 else 2 if largest > 64 else 1 if largest > 24 else 1e-9
-    return int(largest / per_partition) + 1
+    largest = BAND_STARTS[band + 1]
+    per_partition = 3 if largest > 160 else 2 if largest > 64 else 1
+    return largest // per_partition + 1 if largest > 24 else 2**32 - 1
 
 
 def signatures(found: np.ndarray) -> np.ndarray:
@@ -106,14 +121,14 @@ def signatures(found: np.ndarray) -> np.ndarray:
     """
     out = []
     for band in bands(len(found)):
-        mixed = _mix(found ^ _ODD[5 + band % 50])
-        partition = (mixed >> _U(16)) % _U(_partitions(band))
-        order = np.argsort(partition)
-        partition, mixed = partition[order], mixed[order]
-        starts = np.flatnonzero(np.append(True, partition[1:] != partition[:-1]))
-        sizes = np.diff(np.append(starts, len(found)))
+        mixed = np.sort(_mix(found ^ _ODD[5 + band % 50]))
+        partition = ((mixed >> _U(32)) * _U(_partitions(band))) >> _U(32)
+        starts = np.flatnonzero(partition[1:] != partition[:-1]) + 1
+        starts = np.concatenate([[0], starts, [len(found)]])
+        sizes, starts = np.diff(starts), starts[:-1]
         content = _mix(np.add.reduceat(mixed, starts) + partition[starts] * _ODD[60] + _U(band))
-        out.append(content[np.lexsort((content, -sizes))[: len(found) // 4 + 1]])
+        fullest_first = (_U(1 << 16) - np.minimum(sizes, 1 << 16).astype(np.uint64)) << _U(47) | content >> _U(17)
+        out.append(content[np.argsort(fullest_first)[: len(found) // 4 + 1]])
     return np.concatenate(out).view(np.int64) if out else np.zeros(0, dtype=np.int64)
 
 
@@ -164,23 +179,34 @@ def _signed(docs: DataFrame, text_column: str) -> DataFrame:
     return docs.select(text_or_empty(docs, text_column)).mapInArrow(run, "signature long, set long")
 
 
-def _shared(signed: DataFrame) -> DataFrame:
-    """The rows whose signature stands in more than one set."""
+def _groups(signed: DataFrame) -> DataFrame:
+    """(group, set) rows: every collection of sets that share a signature, once however many signatures it shares."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = [(b.column(0).to_numpy(), b.column(1).to_numpy()) for b in batches]
         if not parts:
             return
         signature, key = (np.concatenate(column) for column in zip(*parts))
-        order = np.lexsort((key, signature))
+        order = np.argsort(signature)
         signature, key = signature[order], key[order]
         same = signature[1:] == signature[:-1]
-        fresh = np.append(True, ~same | (key[1:] != key[:-1]))
-        signature, key = signature[fresh], key[fresh]
-        same = signature[1:] == signature[:-1]
         kept = np.append(False, same) | np.append(same, False)
-        yield pa.RecordBatch.from_arrays([pa.array(signature[kept]), pa.array(key[kept])], names=["signature", "set"])
+        signature, key = signature[kept], key[kept]
+        order = np.lexsort((key, signature))
+        signature, key = signature[order], key[order]
+        fresh = np.append(True, (signature[1:] != signature[:-1]) | (key[1:] != key[:-1]))[: len(key)]
+        signature, key = signature[fresh], key[fresh]
+        starts = np.flatnonzero(np.append(True, signature[1:] != signature[:-1])[: len(key)])
+        sizes = np.diff(np.append(starts, len(key)))
+        if not (sizes > 1).any():
+            return
+        members = _mix(np.add.reduceat(_mix(key.view(np.uint64)), starts) + sizes.astype(np.uint64))
+        first = np.zeros(len(starts), dtype=bool)
+        first[np.unique(members, return_index=True)[1]] = True
+        chosen = np.repeat(first & (sizes > 1), sizes)
+        group = np.repeat(members, sizes)[chosen].view(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(group), pa.array(key[chosen])], names=["group", "set"])
 
-    return signed.repartition("signature").mapInArrow(run, "signature long, set long")
+    return signed.repartition("signature").mapInArrow(run, "group long, set long").distinct()
 
 
 def _folded(sketches: list[bytes]) -> np.ndarray:
@@ -243,8 +269,8 @@ def _proposals(open_groups: DataFrame) -> DataFrame:
         if found:
             yield pa.RecordBatch.from_arrays([pa.array(side, pa.int64()) for side in zip(*found)], schema=arrow)
 
-    columns = ["signature", "set", "component", "n", "sketch", "failed"]
-    together = open_groups.select(*columns).repartition("signature").sortWithinPartitions("signature", "set")
+    columns = ["group", "set", "component", "n", "sketch", "failed"]
+    together = open_groups.select(*columns).repartition("group").sortWithinPartitions("group", "set")
     return together.mapInArrow(run, "a long, b long").distinct()
 
 
@@ -308,32 +334,32 @@ def link_similar(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     ignored; an empty table gives no rows.
     """
     sets = write_snapshot(_sets(docs, id_column, text_column), name="shingle-sets")
-    groups = write_snapshot(_shared(_signed(docs, text_column)), name="shared-signatures")
+    groups = write_snapshot(_groups(_signed(docs, text_column)), name="groups")
     states = write_snapshot(
         sets.filter("n > 0").join(groups.select("set").distinct(), "set", "left_semi")
         .groupBy("set").agg(F.first("n").alias("n"), F.first("sketch").alias("sketch")), name="sketches",
     )
-    checked = None
+    no_pairs = F.array().cast("array<long>")
+    candidates = groups.join(states, "set").withColumns({"component": F.col("set"), "failed": no_pairs})
     components = states.select(F.col("set").alias("node"), F.col("set").alias("component")).limit(0)
+    checked = None
     while True:
-        now = groups.join(components.withColumnRenamed("node", "set"), "set", "left").withColumn(
-            "component", F.coalesce("component", "set")
-        )
-        spread = now.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        open_groups = now.join(spread.filter("low < high"), "signature", "left_semi").join(states, "set")
-        if checked is None:
-            open_groups = open_groups.withColumn("failed", F.array().cast("array<long>"))
-        else:
-            failed = checked.filter("not linked").groupBy(F.col("b").alias("set")).agg(F.collect_list("a").alias("failed"))
-            open_groups = open_groups.join(failed, "set", "left").withColumn(
-                "failed", F.coalesce("failed", F.array().cast("array<long>"))
-            )
-        pairs = write_snapshot(_proposals(open_groups), name="pairs")
+        pairs = write_snapshot(_proposals(candidates), name="pairs")
         if pairs.isEmpty():
             break
         new = _verified(pairs, sets, docs, id_column, text_column)
         checked = new if checked is None else checked.unionByName(new)
         components = connected(checked.filter("linked"))
+        # A group whose proposals all held is settled.  Where one failed, members that it joined may still need a link.
+        failed = checked.filter("not linked")
+        in_group = lambda side: groups.select("group", F.col("set").alias(side))
+        unsettled = new.filter("not linked").join(in_group("a"), "a").join(in_group("b"), ["b", "group"]).select("group")
+        candidates = (
+            groups.join(unsettled.distinct(), "group", "left_semi").join(states, "set")
+            .join(components.withColumnRenamed("node", "set"), "set", "left")
+            .join(failed.groupBy(F.col("b").alias("set")).agg(F.collect_list("a").alias("failed")), "set", "left")
+            .withColumns({"component": F.coalesce("component", "set"), "failed": F.coalesce("failed", no_pairs)})
+        )
     named = sets.join(components.withColumnRenamed("node", "set"), "set", "left").select(
         "id", "n", F.coalesce("component", "set").alias("component")
     )
