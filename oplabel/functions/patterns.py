@@ -6,9 +6,10 @@ evaluates them with ``java.util.regex``.  On the patterns a catalog holds the
 two agree; the places where they differ are found by
 ``oplabel.operators.catalog.pattern_problems`` before any labelling runs.
 
-Two RE2 spellings that Java rejects are rewritten before matching
-(``java_pattern``): ``(?P<name>`` becomes ``(?<name>`` and a ``{`` that does not
-start a counted repetition is escaped, since RE2 reads it as a literal brace.
+``java_pattern`` rewrites what Java would reject or read differently: named
+groups become plain ones, since nothing reads their names; a ``{`` that does not
+start a counted repetition is a literal brace; POSIX classes get their Java
+names; ``$`` matches only at the very end; and ``.`` leaves out only the line feed.
 
 ``literal_prefix`` and ``prefix_level`` feed the prefix-bucketed regex join in
 ``oplabel.operators.matching``: a pattern anchored with ``^`` can only match URIs
@@ -30,6 +31,18 @@ PREFIX_LEVELS = (0, 1, 2, 4, 8, 16, 32, 64)
 _LITERAL_BRACE = r"(?<!\\)\{(?!\d+(,\d*)?\})"
 
 
+# A whole character class, and any one element of a pattern but an unescaped `$`.
+CHARACTER_CLASS = r"\[\^?\]?(?:\\.|\[:\^?[a-z]+:\]|[^\]\\])*+\]"
+_NO_END = rf"(?:\\.|{CHARACTER_CLASS}|[^\\\[$])"
+
+# POSIX classes and the Java classes that hold the same characters.
+POSIX_CLASSES = {
+    "alnum": "Alnum", "alpha": "Alpha", "ascii": "ASCII", "blank": "Blank", "cntrl": "Cntrl", "digit": "Digit",
+    "graph": "Graph", "lower": "Lower", "print": "Print", "punct": "Punct", "space": "Space", "upper": "Upper",
+    "xdigit": "XDigit",
+}
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -41,8 +54,14 @@ def pattern_bytes(regexp: Column | str = "regexp") -> Column:
 
 def java_pattern(regexp: Column | str = "regexp") -> Column:
     """The pattern spelled for ``java.util.regex``."""
-    p = F.regexp_replace(_col(regexp), r"\(\?P<", "(?<")
-    return F.regexp_replace(p, _LITERAL_BRACE, r"\\{")
+    p = F.regexp_replace(_col(regexp), r"(?<!\\)\(\?P?<\w+>", "(")
+    p = F.regexp_replace(p, _LITERAL_BRACE, r"\\{")
+    multiline = p.rlike(r"\(\?[a-zA-Z]*m")
+    p = F.when(multiline, p).otherwise(F.regexp_replace(p, rf"(\G{_NO_END}*+)\$", r"$1\\z"))
+    for posix, java in POSIX_CLASSES.items():
+        p = F.replace(F.replace(p, F.lit(f"[:{posix}:]"), F.lit(rf"\p{{{java}}}")), F.lit(f"[:^{posix}:]"), F.lit(rf"\P{{{java}}}"))
+    p = F.replace(F.replace(p, F.lit("[:word:]"), F.lit(r"\w")), F.lit("[:^word:]"), F.lit(r"\W"))
+    return F.concat(F.lit("(?d)"), p)
 
 
 def uri_matches(uri: Column | str, pattern: Column | str) -> Column:

@@ -4,7 +4,7 @@ Patterns are written in RE2 syntax.  RE2 validity is decided here without an
 RE2 engine: a pattern is invalid if Java cannot compile its Java spelling
 (``oplabel.functions.patterns.java_pattern``), or if it uses a construct RE2
 does not have at all (look-around, back-references, atomic groups, possessive
-quantifiers).
+quantifiers, repetitions over 1000, Java's own escapes).
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oplabel.functions.patterns import _LITERAL_BRACE, java_pattern
+from oplabel.functions.patterns import _LITERAL_BRACE, CHARACTER_CLASS, java_pattern
 
 # Catalogs up to this many rows are broadcast to every task of the regex join.
 MAX_BROADCAST_CATALOG_ROWS = 200_000
@@ -43,7 +43,9 @@ def re2_valid(regexp: Column | str = "regexp") -> Column:
         _lookaround(r)
         | _backreference(r)
         | r.contains("(?>")
-        | r.rlike(r"(?<!\\)[*+?}]\+")
+        | F.regexp_replace(r, rf"\\.|{CHARACTER_CLASS}", "x").rlike(r"[*+?}]\+")
+        | r.rlike(r"\{(\d+,)?(100[1-9]|10[1-9]\d|1[1-9]\d\d|[2-9]\d{3}|\d{5,})(,\d*)?\}")
+        | r.rlike(r"(?<!\\)(\\\\)*\\[ZGRXHhVKNec]")
     )
     return java_compiles(r) & ~java_only
 

@@ -27,6 +27,7 @@ from oplabel.operators.matching import (
 )
 from oplabel.operators.resolve import best_operation_per_key, sibling_labels
 from oplabel.schema import KEY
+from oplabel.sources.storage import write_snapshot
 
 STATUSES = ("no_pattern", "unknown_verb", "no_operation", "ambiguous", "unique")
 
@@ -45,7 +46,7 @@ def analyse_keys(events: DataFrame, catalog: DataFrame, stats: CatalogStats | No
     stats = stats or validate_catalog(catalog)
     keys = pending_keys(events).withColumn("method", verb_to_method("verb"))
     uris = pending_rows(events).select("request_uri").distinct()
-    matches = match_uris(uris, catalog, stats)
+    matches = write_snapshot(match_uris(uris, catalog, stats), name="uri-matches")  # read several times, matched once
     candidates = candidates_from_matches(keys.select(*KEY), matches, catalog, stats)
     return KeyAnalysis(keys, matches, candidates, best_operation_per_key(candidates))
 
@@ -83,6 +84,22 @@ def key_status_counts(events: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def match_histogram_by_method(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Pending URIs per method of their verbs and number of matching patterns, and how many lack one of that method.
+
+    A URI counts once per method, however many of its verbs select it.  Verbs without a method give NULL.
+    """
+    a = analyse_keys(events, catalog)
+    pairs = a.keys.select("request_uri", "method").distinct()
+    matched = a.matches.groupBy("request_uri").agg(F.count_distinct("regexp").alias("n_matches"))
+    covered = a.candidates.select("request_uri", "method").distinct().withColumn("covered", F.lit(1))
+    return (
+        pairs.join(matched, "request_uri", "left").join(covered, ["request_uri", "method"], "left")
+        .groupBy("method", F.coalesce("n_matches", F.lit(0)).cast("bigint").alias("n_matches"))
+        .agg(F.count("*").alias("n_uris"), F.count_if(F.col("covered").isNull()).alias("n_uncovered"))
+    )
+
+
 def unmatched_uris(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Pending URIs that no pattern of any method matches, with their pending rows and verbs."""
     uris = pending_rows(events).groupBy("request_uri").agg(

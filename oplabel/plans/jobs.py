@@ -48,13 +48,15 @@ log = logging.getLogger(__name__)
 
 
 def _report(reports: dict | None, name: str, value) -> None:
-    if isinstance(value, DataFrame):
-        shown = [r.asDict() for r in value.limit(50).collect()]
-        log.info("%s: %s", name, shown)
-    else:
-        log.info("%s: %s", name, value)
+    """Log a number or a path; keep a table whole, in ``reports`` or else as a snapshot that the log names."""
     if reports is not None:
         reports[name] = value
+    elif isinstance(value, DataFrame):
+        path = new_path(value.sparkSession, name)
+        value.write.parquet(path)
+        log.info("%s: %s", name, path)
+    else:
+        log.info("%s: %s", name, value)
 
 
 def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -188,7 +190,8 @@ def label_rounds_until_done(spark: SparkSession, tables_dir: str, n: int = 500,
     events, catalog = _inputs(spark, tables_dir)
     result = _key_rounds(events, catalog, n)
     _report(reports, "coverage_before", {"found": result.found_before, "not_found": result.not_found_before})
-    _report(reports, "final_log", _snapshot(result.log, "rounds-log"))
+    if reports is not None:
+        reports["final_log"] = _snapshot(result.log, "rounds-log")
     return result.progress
 
 
@@ -199,7 +202,8 @@ def label_request_rounds_until_done(
     events, catalog = _inputs(spark, tables_dir)
     result = _request_rounds(events, catalog, n)
     _report(reports, "coverage_before", {"found": result.found_before, "not_found": result.not_found_before})
-    _report(reports, "final_log", _snapshot(result.log, "request-rounds-log"))
+    if reports is not None:
+        reports["final_log"] = _snapshot(result.log, "request-rounds-log")
     return result.progress
 
 
@@ -321,16 +325,25 @@ def catalog_duplicate_patterns(spark: SparkSession, tables_dir: str) -> DataFram
     return _catalog_duplicate_patterns(read_catalog(spark, tables_dir))
 
 
+def _labels_only(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The labelled log for counting: nothing is written, so only the columns that a report reads are scanned."""
+    return LabelRun(*_inputs(spark, tables_dir)).labelled(OVERWRITE)
+
+
+def match_histogram_by_method(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.match_histogram_by_method(*_inputs(spark, tables_dir))
+
+
 def events_per_operation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.events_per_operation(label_events(spark, tables_dir))
+    return reports.events_per_operation(_labels_only(spark, tables_dir))
 
 
 def operations_never_hit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.operations_never_hit(label_events(spark, tables_dir), read_catalog(spark, tables_dir))
+    return reports.operations_never_hit(_labels_only(spark, tables_dir), read_catalog(spark, tables_dir))
 
 
 def operations_per_testrun(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.operations_per_testrun(label_events(spark, tables_dir))
+    return reports.operations_per_testrun(_labels_only(spark, tables_dir))
 
 
 # --- export and replay -------------------------------------------------------
@@ -453,15 +466,17 @@ def sync_labels_to_copy(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dump_label_export(spark: SparkSession, tables_dir: str, reports: dict | None = None) -> DataFrame:
     """Restore the dump, label it with the overwrite rule, and build its update script."""
-    restored = clone_audit_log(spark, tables_dir, reports)
-    labelled = _label_log(restored, read_catalog(spark, tables_dir), reports, OVERWRITE)
+    catalog = read_catalog(spark, tables_dir)
+    validate_catalog(catalog)  # before anything is written
+    labelled = _label_log(clone_audit_log(spark, tables_dir, reports), catalog, reports, OVERWRITE)
     return _script_of(labelled, reports)
 
 
 def dump_label_redump(spark: SparkSession, tables_dir: str, reports: dict | None = None) -> DataFrame:
     """Restore the dump, label it with the overwrite rule, and write it back as dump text."""
-    restored = clone_audit_log(spark, tables_dir, reports)
-    labelled = _label_log(restored, read_catalog(spark, tables_dir), reports, OVERWRITE)
+    catalog = read_catalog(spark, tables_dir)
+    validate_catalog(catalog)  # before anything is written
+    labelled = _label_log(clone_audit_log(spark, tables_dir, reports), catalog, reports, OVERWRITE)
     return _dump_lines(labelled, EVENT_COLUMNS, TIMESTAMP_COLUMNS, reports)
 
 

@@ -53,10 +53,10 @@ RULES = (
     "field_count", "carriage_return", "escape", "not_null", "uuid", "timestamp", "json", "duplicate_key",
 )
 
-UUID_PATTERN = r"^[0-9A-Fa-f]{8}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{12}$"
+UUID_PATTERN = r"^[0-9A-Fa-f]{8}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{12}\z"
 
 # 2026-03-30 08:56:15.16+02, 2026-03-30 08:56:15-05:30: date, time, optional fraction, offset.
-TIMESTAMP_TEXT = r"^(\d{4}-\d{2}-\d{2}) (\d{2}:\d{2}:\d{2})(\.(\d+))?([+-])(\d{2})(:(\d{2}))?$"
+TIMESTAMP_TEXT = r"^(\d{4}-\d{2}-\d{2}) (\d{2}:\d{2}:\d{2})(\.(\d+))?([+-])(\d{2})(:(\d{2}))?\z"
 
 
 @dataclass(frozen=True)
@@ -92,12 +92,14 @@ CATALOG_DUMP = DumpSpec(columns=CATALOG_COLUMNS, not_null=CATALOG_NOT_NULL)
 def valid_json(text: Column) -> Column:
     """True if ``text`` is one complete JSON value.
 
-    Wrapping the text in brackets makes trailing garbage or a second value show
-    up as an array of other than one element.  Spark's lenient parser accepts
-    single-quoted strings, so text with a quote must also pass the strict parser.
+    The text must be the one element of an array and the one member of an object.
+    Trailing garbage, a second value or a stray closing bracket breaks at least
+    one of the two.  Spark's lenient parser accepts single-quoted strings, so text
+    with a quote must also pass the strict parser.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit("]"))
-    one_value = F.coalesce(F.json_array_length(wrapped) == 1, F.lit(False))
+    element = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    member = F.size(F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}")))) == 1
+    one_value = F.coalesce(element & member, F.lit(False))
     strict = F.try_parse_json(text).isNotNull() | ~text.contains("'")
     return one_value & strict
 
@@ -293,26 +295,21 @@ def load_summary(decoded: DataFrame) -> dict[str, int]:
     return {k: int(row[k]) for k in ("read", "accepted", "rejected")}
 
 
-def format_timestamp(ts: Column, session_zone: str) -> Column:
-    """An instant as dump text in UTC: ``YYYY-MM-DD HH:MM:SS[.ffffff]+00``, fraction without trailing zeros."""
-    ntz = ts.cast("timestamp_ntz")
-    if session_zone.upper() not in ("UTC", "Z", "ETC/UTC", "GMT", "+00:00"):
-        ntz = F.convert_timezone(F.lit(session_zone), F.lit("UTC"), ntz)
-    micros = F.pmod(F.unix_micros(ts), F.lit(1_000_000))
-    frac = F.regexp_replace(F.lpad(micros.cast("string"), 6, "0"), "0+$", "")
-    base = F.date_format(ntz, "yyyy-MM-dd HH:mm:ss")
-    return F.when(
-        ts.isNotNull(),
-        F.concat(base, F.when(micros != 0, F.concat(F.lit("."), frac)).otherwise(F.lit("")), F.lit("+00")),
-    )
+def format_timestamp(ts: Column) -> Column:
+    """An instant as dump text in UTC: ``YYYY-MM-DD HH:MM:SS[.ffffff]+00``, fraction without trailing zeros.
+
+    Counted from the epoch, so the session's time zone and its clock changes play no part.
+    """
+    seconds = (F.unix_micros(ts).cast("decimal(20,0)") / F.lit(1_000_000).cast("decimal(7,0)")).cast("decimal(18,6)")
+    utc = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+    return F.concat(utc.cast("string"), F.lit("+00"))
 
 
 def encode_dump(df: DataFrame, columns: Sequence[str], timestamp_columns: Sequence[str] = ()) -> DataFrame:
     """One ``line`` per row: the columns as COPY text fields joined by tab."""
-    zone = df.sparkSession.conf.get("spark.sql.session.timeZone")
     fields = []
     for c in columns:
-        value = format_timestamp(F.col(c), zone) if c in timestamp_columns else F.col(c).cast("string")
+        value = format_timestamp(F.col(c)) if c in timestamp_columns else F.col(c).cast("string")
         fields.append(copy_escape(value))
     return df.select(F.concat_ws("\t", *fields).alias("line"))
 
@@ -328,6 +325,6 @@ def read_dump_text(spark, path: str) -> DataFrame:
     ``line_no`` is unique and grows with the position in each file, but is not
     contiguous; it identifies quarantined lines.
     """
-    return spark.read.text(path).select(
+    return spark.read.text(path, lineSep="\n").select(
         F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("line")
     )

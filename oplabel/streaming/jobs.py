@@ -4,26 +4,26 @@ Each job reads the arrived events as a file stream and keeps its progress in a
 checkpoint folder, so a stop and restart resumes after the last committed
 micro-batch with no row lost or repeated.  Labelling needs a regex join and an
 arg-max per key, which are batch operators, so it runs inside ``foreachBatch``
-on each micro-batch.  Every micro-batch writes its own output folder named by
-its batch id and replaces it on a retry, which makes the at-least-once
-``foreachBatch`` sink idempotent.
+on each micro-batch.  Every micro-batch writes its own output folder, named by
+the stream (the id in its checkpoint) and the batch, and a retry finds it there.
+That makes the at-least-once ``foreachBatch`` sink idempotent, and a stream with
+a new checkpoint appends to a used sink instead of taking its batches for done.
 
 * ``label_stream``          - fill missing labels with the winner of the row's key, append.
 * ``merge_stream_into_log`` - insert events whose (audit_id, stage) the log lacks, once.
 * ``stream_hits_per_operation`` - running counts of distinct events per label.
 * ``label_stream_overwrite`` - the overwrite rule on a stream: new pending rows of a key
   relabel the key's earlier rows too.
-
-Cross-batch deduplication uses Spark's streaming ``dropDuplicates`` state on
-(audit_id, stage); its state lives in the checkpoint.
 """
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from oplabel.operators.catalog import CatalogStats, validate_catalog
 from oplabel.operators.labelling import key_winners
@@ -32,6 +32,7 @@ from oplabel.operators.resolve import best_operation_per_key
 from oplabel.operators.updates import KEEP, apply_mapping
 from oplabel.schema import EVENT_COLUMNS, EVENT_KEY, KEY, STREAM_SCHEMA
 
+STREAM_DIR = "stream_id="
 BATCH_DIR = "batch_id="
 
 
@@ -74,14 +75,20 @@ def _batch_complete(spark: SparkSession, path: str) -> bool:
     return bool(marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker))
 
 
-def _write_batch(df: DataFrame, sink: str, batch_id: int) -> None:
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that a stream keeps in its checkpoint from its first start on."""
+    return json.loads(spark.read.text(_join(checkpoint, "metadata")).first()[0])["id"]
+
+
+def _write_batch(df: DataFrame, sink: str, checkpoint: str, batch_id: int) -> None:
     """Write one micro-batch's output folder; a retry finds it complete and leaves it.
 
     Outputs depend only on the batch's rows, so a complete folder from an
     earlier attempt is already right.  An incomplete one, left by this job's
     failed attempt, is replaced.
     """
-    path = _join(sink, f"{BATCH_DIR}{batch_id}")
+    own = stream_id(df.sparkSession, checkpoint)
+    path = _join(sink, f"{STREAM_DIR}{own}/{BATCH_DIR}{batch_id}")
     if not _batch_complete(df.sparkSession, path):
         df.write.mode("overwrite").parquet(path)
 
@@ -96,14 +103,16 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def read_sink(spark: SparkSession, sink: str, schema) -> DataFrame:
-    """All committed micro-batch outputs of a sink folder, without the batch id column."""
+def read_sink(spark: SparkSession, sink: str, schema, but: str | None = None) -> DataFrame:
+    """All committed micro-batch outputs of a sink folder, ``but`` for those of one batch, without the folders' ids."""
     try:
         df = spark.read.schema(schema).parquet(sink)
     except Exception as err:  # a sink no batch has written to yet
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return spark.createDataFrame([], schema)
         raise
+    if but:
+        df = df.filter(~F.col("_metadata.file_path").contains(but.split(sink)[-1].lstrip("/") + "/"))
     return df.select(*schema.fieldNames())
 
 
@@ -130,7 +139,7 @@ def label_stream(
     columns = STREAM_SCHEMA.fieldNames()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(label_batch(batch, catalog, stats).select(*columns), paths.sink, batch_id)
+        _write_batch(label_batch(batch, catalog, stats).select(*columns), paths.sink, paths.checkpoint, batch_id)
 
     _run(read_event_stream(spark, source, files_per_batch), handle, paths.checkpoint)
     return read_sink(spark, paths.sink, STREAM_SCHEMA)
@@ -145,20 +154,26 @@ def merge_stream_into_log(
 ) -> DataFrame:
     """Insert arriving events whose (audit_id, stage) is new; never replace or repeat a row.
 
-    Redelivered rows carry the same event columns as their first delivery, so
-    any one copy stands for the key.  Streaming ``dropDuplicates`` drops keys
-    seen in earlier batches; an anti-join drops keys already in the log.
+    Of several arrived rows of one key the one with the smallest ``seq`` is
+    inserted, whichever batch brought it.  A batch reads the log's keys once and
+    keeps only those that it brings itself, so the log isn't shuffled.
     Returns the merged log: the log's rows plus the inserted ones.
     """
     log_keys = log.select(*EVENT_KEY)
-    stream = read_event_stream(spark, source, files_per_batch).dropDuplicates(EVENT_KEY)
+    arrived = F.struct("seq", *EVENT_COLUMNS)
+
+    def first_arrivals(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*EVENT_KEY).agg(F.min_by(arrived, "seq").alias("row")).select("row.*")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = batch.join(log_keys, EVENT_KEY, "left_anti").select(*EVENT_COLUMNS)
-        _write_batch(new, paths.sink, batch_id)
+        first = first_arrivals(batch)
+        known = log_keys.join(first.select(*EVENT_KEY), EVENT_KEY, "left_semi")
+        _write_batch(first.join(known, EVENT_KEY, "left_anti"), paths.sink, paths.checkpoint, batch_id)
 
-    _run(stream, handle, paths.checkpoint)
-    inserted = read_sink(spark, paths.sink, log.select(*EVENT_COLUMNS).schema)
+    _run(read_event_stream(spark, source, files_per_batch), handle, paths.checkpoint)
+    columns = ["seq", *EVENT_COLUMNS]
+    schema = T.StructType([STREAM_SCHEMA[c] for c in columns])
+    inserted = first_arrivals(read_sink(spark, paths.sink, schema)).select(*EVENT_COLUMNS)
     return log.select(*EVENT_COLUMNS).unionByName(inserted)
 
 
@@ -171,32 +186,44 @@ def stream_hits_per_operation(
 ) -> DataFrame:
     """Running (op_id, n_events, n_requests) over the labelled stream, redeliveries counted once.
 
-    Each micro-batch labels its first-seen events and appends (op_id,
-    audit_id, stage) rows; after the batch the counts table is rebuilt from
-    them as a new snapshot under ``counts``.  Returns the latest counts.
+    Every row is labelled before repeats are dropped, since rows of one event can
+    carry different labels.  A batch adds only the events and requests that its
+    operations had not seen before: it keeps those, and their numbers, in two
+    tables.  The running counts are the sums of these numbers.
     """
     stats = validate_catalog(catalog)
-    stream = read_event_stream(spark, source, files_per_batch).dropDuplicates(EVENT_KEY)
-    events_sink = _join(paths.sink, "events")
-
-    def counts_of(events: DataFrame) -> DataFrame:
-        return events.groupBy("op_id").agg(
-            F.count(F.lit(1)).alias("n_events"), F.count_distinct("audit_id").alias("n_requests")
-        )
+    seen_sink, counts_sink = _join(paths.sink, "events"), _join(paths.sink, "counts")
+    seen_schema = T.StructType([STREAM_SCHEMA[c] for c in ("op_id", *EVENT_KEY)])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        labelled = label_batch(batch, catalog, stats).select("op_id", *EVENT_KEY)
-        _write_batch(labelled, events_sink, batch_id)
-        seen = spark.read.parquet(events_sink).select("op_id", *EVENT_KEY)
-        _write_batch(counts_of(seen), _join(paths.sink, "counts"), batch_id)
+        own = _join(seen_sink, f"{STREAM_DIR}{stream_id(spark, paths.checkpoint)}/{BATCH_DIR}{batch_id}")
+        events = label_batch(batch, catalog, stats).select("op_id", *EVENT_KEY).distinct()
+        earlier = read_sink(spark, seen_sink, seen_schema, but=own).join(
+            events.select("audit_id").distinct(), "audit_id", "left_semi"
+        )
+        event = ["op_id", *EVENT_KEY]
+        _write_batch(_without(events, earlier, event), seen_sink, paths.checkpoint, batch_id)
+        new = spark.read.schema(seen_schema).parquet(own)
+        requests = _without(new.select("op_id", "audit_id").distinct(), earlier, ["op_id", "audit_id"])
+        counts = new.groupBy("op_id").agg(F.count("*").alias("n_events")).join(
+            requests.groupBy(F.col("op_id").alias("__op")).agg(F.count("*").alias("n_requests")),
+            F.col("op_id").eqNullSafe(F.col("__op")), "left",
+        )
+        counts = counts.select("op_id", "n_events", F.coalesce("n_requests", F.lit(0)).alias("n_requests"))
+        _write_batch(counts, counts_sink, paths.checkpoint, batch_id)
 
-    _run(stream, handle, paths.checkpoint)
-    schema = "op_id string, audit_id string, stage string"
-    return counts_of(read_sink(spark, events_sink, _schema(spark, schema)))
+    _run(read_event_stream(spark, source, files_per_batch), handle, paths.checkpoint)
+    counted = T.StructType().add("op_id", "string").add("n_events", "long").add("n_requests", "long")
+    return read_sink(spark, counts_sink, counted).groupBy("op_id").agg(
+        *[F.sum(c).alias(c) for c in ("n_events", "n_requests")]
+    )
 
 
-def _schema(spark: SparkSession, ddl: str):
-    return spark.createDataFrame([], ddl).schema
+def _without(rows: DataFrame, others: DataFrame, columns: list[str]) -> DataFrame:
+    """The rows that ``others`` lacks; NULL equals NULL."""
+    taken = others.select(*[F.col(c).alias(f"__{c}") for c in columns])
+    same = [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in columns]
+    return rows.join(taken, same, "left_anti")
 
 
 def label_stream_overwrite(
@@ -221,13 +248,14 @@ def label_stream_overwrite(
     winners_sink = _join(paths.sink, "winners")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch.select(*STREAM_SCHEMA.fieldNames()), rows_sink, batch_id)
+        _write_batch(batch.select(*STREAM_SCHEMA.fieldNames()), rows_sink, paths.checkpoint, batch_id)
         winners = best_operation_per_key(key_candidates(pending_key_set(batch), catalog, stats))
-        _write_batch(winners.select(*KEY, "op_id"), winners_sink, batch_id)
+        _write_batch(winners.select(*KEY, "op_id"), winners_sink, paths.checkpoint, batch_id)
 
     _run(read_event_stream(spark, source, files_per_batch), handle, paths.checkpoint)
-    rows = spark.read.parquet(rows_sink)
-    winners = spark.read.parquet(winners_sink)
+    own = f"{STREAM_DIR}{stream_id(spark, paths.checkpoint)}"
+    rows = spark.read.parquet(_join(rows_sink, own))
+    winners = spark.read.parquet(_join(winners_sink, own))
     # A row is relabelled if its key had a pending row in its own batch or a later one.
     last = winners.groupBy(*KEY).agg(
         F.max("batch_id").alias("__last_batch"), F.max_by("op_id", "batch_id").alias("__winner")
