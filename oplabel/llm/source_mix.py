@@ -75,7 +75,8 @@ def keep_probabilities(
     """
     names = list(targets)
     value = lambda c: F.coalesce(docs[c].cast("string"), F.lit("\0null")).alias(f"_{c}")
-    rows = docs.select(docs[id_column], *[value(c) for c in names], F.greatest(tokens, F.lit(1)).cast("long").alias("n_tokens"))
+    counted = F.greatest(tokens, F.lit(1)).cast("long").alias("n_tokens")
+    rows = write_snapshot(docs.select(docs[id_column], *[value(c) for c in names], counted), name="token-counts")
     cells = write_snapshot(rows.groupBy(*[f"_{c}" for c in names]).agg(F.sum("n_tokens").alias("n")), name="cells")
     total = cells.agg(F.sum("n")).first()[0] or 1
 
