@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import Row
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars int, names string, _text string"
 
@@ -18,16 +17,9 @@ def make_documents(spark):
 def odd_rows():
     """Made-up texts: null, empty, blank, repeated, tied, very long and multi-byte ones."""
     long = " ".join(f"word{i % 977}" for i in range(30_000))
-    prose = "The river of the old town is wide and it was cold in the morning for a walk to the mill. " * 1
+    prose = "The river of the old town is wide and it was cold in the morning for a walk to the mill. "
     return [
         (1, None), (2, ""), (3, " \t\n"), (4, "one"), (5, "one"), (6, "one\t\n"), (7, "a b c a b c a b c"),
         (8, long), (9, long + " end"), (10, long), (11, prose * 4), (12, "é中🙂 é中🙂 x y\x1cz"),
         (13, "x" * 200_000), (None, "one"), (None, None), (14, "A line\nA line\n\nother"), (15, prose * 4), (15, prose * 4),
     ]
-
-
-def as_rows(df, *columns):
-    return sorted((tuple(r[c] for c in columns) for r in df.collect()), key=repr)
-
-
-__all__ = ["Row", "as_rows"]
