@@ -7,8 +7,8 @@ Partitions are counted per band of set sizes, and sets near the edge of a band a
 
 Groups that share a signature can be large, so they aren't turned into pairs.  Parity sketches bound the difference of
 two sets from below, and each group proposes only pairs that would join two components.  Proposals are checked
-against the whole texts, components grow, and groups in which a proposal failed propose again, until no untested pair
-could be a link.  The result is the same as that of comparing every document with every other.
+against the whole texts, components grow, and groups in which a proposal failed propose more pairs, until no untested
+pair could be a link.  Groups too large for a task are compared in blocks.  The result is the same as that of comparing every document with every other.
 
 Shingles and sets are identified by 64-bit hashes.
 """
@@ -31,6 +31,10 @@ from oplabel.sources.storage import write_snapshot
 
 SHINGLE_WORDS = 5
 BAND_RATIO = 1.5
+#: Sketches that a task compares at once.
+BLOCK_BYTES = 1 << 25
+#: Each round tests this many times more pairs between two components that are not linked yet.
+MORE_TRIES = 8
 
 _U = np.uint64
 _rng = np.random.default_rng(20240229)
@@ -218,59 +222,94 @@ def _folded(sketches: list[bytes]) -> np.ndarray:
     return rows
 
 
+def _closest(root: np.ndarray, apart: np.ndarray, most: int) -> np.ndarray:
+    """Positions of the smallest ``apart`` values of every root, at most ``most`` each."""
+    order = np.lexsort((apart, root))
+    starts = np.flatnonzero(np.append(True, root[order][1:] != root[order][:-1])[: len(order)])
+    return order[np.arange(len(order)) - np.repeat(starts, np.diff(np.append(starts, len(order)))) < most]
+
+
 def propose(
-    keys: np.ndarray, components: np.ndarray, sizes: np.ndarray, sketches: list[bytes], failed: list[list[int]]
+    keys: np.ndarray, components: np.ndarray, sizes: np.ndarray, sketches: list[bytes], failed: list[list[int]], tries: int
 ) -> list[tuple[int, int]]:
     """Pairs of a group whose links could join its components: a spanning forest of all that the sketches allow.
 
-    A member is compared with those outside its component only, so a group of near copies shrinks at once.
+    Every two components that may be linked get up to ``tries`` of their closest untested pairs.  Smaller components
+    look for partners first, so the members of the largest one are never compared with each other.
     """
     bits, roots = _folded(sketches), np.unique(components, return_inverse=True)[1]
-    number = {int(k): i for i, k in enumerate(keys)}
+    members = np.split(np.argsort(roots, kind="stable"), np.cumsum(np.bincount(roots))[:-1])
     out = []
-    for i in range(len(keys)):
-        others = np.flatnonzero(roots != roots[i])
-        if not len(others):
+    for mine in sorted(members, key=len)[:-1]:
+        outside = np.flatnonzero(roots != roots[mine[0]])
+        if not len(outside):
             break
-        apart = np.bitwise_count(bits[others] ^ bits[i]).sum(axis=1, dtype=np.int64)
-        near = 9 * apart <= sizes[others] + sizes[i]
-        others, apart = others[near], apart[near]
-        tested = {number[k] for k in failed[i] if k in number}
-        for j in others[np.argsort(apart, kind="stable")]:
-            if roots[j] != roots[i] and j not in tested and int(keys[i]) not in failed[j]:
-                out.append((int(keys[i]), int(keys[j])))
-                roots[roots == roots[j]] = roots[i]
+        found = []
+        for i in mine:
+            apart = np.bitwise_count(bits[outside] ^ bits[i]).sum(axis=1, dtype=np.int64)
+            near = 9 * apart <= sizes[outside] + sizes[i]
+            if failed[i]:
+                near &= ~np.isin(keys[outside], failed[i])
+            others, apart = outside[near], apart[near]
+            best = _closest(roots[others], apart, tries)
+            found.append(np.stack([np.full(len(best), i), others[best], apart[best]]))
+        left, right, apart = np.concatenate(found, axis=1)
+        best = _closest(roots[right], apart, tries)
+        out.extend(zip(keys[left[best]].tolist(), keys[right[best]].tolist()))
+        roots[np.isin(roots, roots[right[best]])] = roots[mine[0]]
     return out
 
 
-def _proposals(open_groups: DataFrame) -> DataFrame:
-    """Distinct candidate pairs of all groups; rows of a group arrive together, one group in memory at a time."""
+def _blocked(members: DataFrame) -> DataFrame:
+    """``members`` with a ``block``: large groups are compared in blocks that fit a task.
+
+    All but the largest component of a group are dealt over rows of a grid and the whole group over its columns.  Every
+    two members of different components meet in some block, and those of the largest component are not repeated for
+    one another.
+    """
+    large = members.filter("cells > 1")
+    parts = large.groupBy("group", "component").agg(F.count("*").alias("size"), F.first("cells").alias("cells"))
+    grid = parts.groupBy("group").agg(
+        F.max_by("component", F.struct("size", "component")).alias("main"),
+        F.ceil(F.first("cells") * (F.sum("size") - F.max("size")) / F.sum("size")).cast("int").alias("rows"),
+    ).filter("rows > 0")
+    column, row = F.expr("pmod(xxhash64(set), cells)"), F.expr("pmod(xxhash64(set, 1), rows)")
+    down = F.transform(F.sequence(F.lit(0), F.col("rows") - 1), lambda r: r * F.col("cells") + column)
+    across = F.transform(F.sequence(F.lit(0), F.col("cells") - 1), lambda c: row * F.col("cells") + c)
+    blocks = F.when(F.col("component") == F.col("main"), down).otherwise(F.array_union(down, across))
+    return members.filter("cells = 1").withColumn("block", F.lit(0).cast("long")).unionByName(
+        large.join(grid, "group").withColumn("block", F.explode(blocks)).drop("main", "rows")
+    )
+
+
+def _proposals(blocked: DataFrame, tries: int) -> DataFrame:
+    """Distinct candidate pairs of all groups; rows of a block arrive together, one block in memory at a time."""
     arrow = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: set[tuple[int, int]] = set()
-        group: list[tuple] = []
+        together: list[tuple] = []
 
         def close() -> None:
-            if len(group) > 1:
-                _, keys, components, sizes, sketches, failed = zip(*group)
-                found.update(
-                    (min(p), max(p)) for p in
-                    propose(np.array(keys), np.array(components), np.array(sizes), list(sketches), list(failed))
+            if len(together) > 1:
+                _, _, keys, components, sizes, sketches, failed = zip(*together)
+                proposed = propose(
+                    np.array(keys), np.array(components), np.array(sizes), list(sketches), list(failed), tries
                 )
-            group.clear()
+                found.update((min(p), max(p)) for p in proposed)
+            together.clear()
 
         for batch in batches:
             for row in zip(*(column.to_pylist() for column in batch.columns)):
-                if group and group[0][0] != row[0]:
+                if together and together[0][:2] != row[:2]:
                     close()
-                group.append(row)
+                together.append(row)
         close()
         if found:
             yield pa.RecordBatch.from_arrays([pa.array(side, pa.int64()) for side in zip(*found)], schema=arrow)
 
-    columns = ["group", "set", "component", "n", "sketch", "failed"]
-    together = open_groups.select(*columns).repartition("group").sortWithinPartitions("group", "set")
+    rows = blocked.select("group", "block", "set", "component", "n", "sketch", "failed")
+    together = rows.repartition("group", "block").sortWithinPartitions("group", "block", "set")
     return together.mapInArrow(run, "a long, b long").distinct()
 
 
@@ -326,12 +365,25 @@ def connected(links: DataFrame) -> DataFrame:
             return labels
 
 
-def link_similar(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def _with_cells(groups: DataFrame, states: DataFrame, block_bytes: int) -> DataFrame:
+    """``groups`` with the number of blocks that each needs.  Sets of a group are of similar size, so one stands for all."""
+    large = (
+        groups.groupBy("group").agg(F.count("*").alias("size"), F.min("set").alias("set")).filter("size > 64")
+        .join(states.select("set", "n"), "set")
+        .select("group", F.ceil(F.col("size") * 2 * F.greatest("n", F.lit(4096)) / block_bytes).cast("int").alias("cells"))
+        .filter("cells > 1")
+    )
+    return groups.join(large, "group", "left").fillna(1, ["cells"])
+
+
+def link_similar(
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """Every row's number of shingles, and the smallest id that links of similar texts lead to.
 
     One row per input row.  Null and empty texts have no shingles and no links, so their component is their own id.
     Null ids never name a component unless it has no other.  Repeated rows share a component; other columns are
-    ignored; an empty table gives no rows.
+    ignored; an empty table gives no rows.  ``block_bytes`` bounds the sketches that a task compares at once.
     """
     sets = write_snapshot(_sets(docs, id_column, text_column), name="shingle-sets")
     groups = write_snapshot(_groups(_signed(docs, text_column)), name="groups")
@@ -339,27 +391,41 @@ def link_similar(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         sets.filter("n > 0").join(groups.select("set").distinct(), "set", "left_semi")
         .groupBy("set").agg(F.first("n").alias("n"), F.first("sketch").alias("sketch")), name="sketches",
     )
+    groups = write_snapshot(_with_cells(groups, states, block_bytes), name="sized-groups")
     no_pairs = F.array().cast("array<long>")
-    candidates = groups.join(states, "set").withColumns({"component": F.col("set"), "failed": no_pairs})
+    candidates = groups.join(states, "set").withColumns({
+        "component": F.col("set"), "failed": no_pairs, "block": F.expr("pmod(xxhash64(set), cells)"),
+    })
     components = states.select(F.col("set").alias("node"), F.col("set").alias("component")).limit(0)
-    checked = None
+    # The first round compares members of the same block only, which settles most of a large group of near copies.
+    unsettled = write_snapshot(groups.filter("cells > 1").select("group").distinct(), name="unsettled")
+    checked, tries = None, 1
     while True:
-        pairs = write_snapshot(_proposals(candidates), name="pairs")
-        if pairs.isEmpty():
+        pairs = write_snapshot(_proposals(candidates, tries), name="pairs")
+        if pairs.isEmpty() and (checked is not None or unsettled.isEmpty()):
             break
         new = _verified(pairs, sets, docs, id_column, text_column)
-        checked = new if checked is None else checked.unionByName(new)
-        components = connected(checked.filter("linked"))
+        first_round, checked = checked is None, new if checked is None else checked.unionByName(new)
+        if not new.filter("linked").isEmpty():
+            components = connected(checked.filter("linked"))
         # A group whose proposals all held is settled.  Where one failed, members that it joined may still need a link.
         failed = checked.filter("not linked")
         in_group = lambda side: groups.select("group", F.col("set").alias(side))
-        unsettled = new.filter("not linked").join(in_group("a"), "a").join(in_group("b"), ["b", "group"]).select("group")
-        candidates = (
-            groups.join(unsettled.distinct(), "group", "left_semi").join(states, "set")
+        still_open = new.filter("not linked").join(in_group("a"), "a").join(in_group("b"), ["b", "group"]).select("group")
+        if first_round:
+            still_open = still_open.union(unsettled)
+        both_ways = failed.select("a", "b").union(failed.select("b", "a")).toDF("set", "other")
+        members = (
+            groups.join(still_open.distinct(), "group", "left_semi")
             .join(components.withColumnRenamed("node", "set"), "set", "left")
-            .join(failed.groupBy(F.col("b").alias("set")).agg(F.collect_list("a").alias("failed")), "set", "left")
-            .withColumns({"component": F.coalesce("component", "set"), "failed": F.coalesce("failed", no_pairs)})
+            .withColumn("component", F.coalesce("component", "set"))
+        )
+        candidates = (
+            _blocked(members).join(states, "set")
+            .join(both_ways.groupBy("set").agg(F.collect_list("other").alias("failed")), "set", "left")
+            .withColumn("failed", F.coalesce("failed", no_pairs))
         )
+        tries *= MORE_TRIES
     named = sets.join(components.withColumnRenamed("node", "set"), "set", "left").select(
         "id", "n", F.coalesce("component", "set").alias("component")
     )

@@ -79,6 +79,8 @@ def test_components_equal_those_of_comparing_all_pairs(make_documents, odd_rows)
     rows.append((None, " ".join(base)))
     got = link_similar(make_documents(rows)).collect()
     assert sorted(map(tuple, got), key=repr) == sorted(components(rows), key=repr)
+    in_small_blocks = link_similar(make_documents(rows), block_bytes=1 << 18).collect()
+    assert sorted(map(tuple, in_small_blocks), key=repr) == sorted(map(tuple, got), key=repr)
 
 
 def test_empty_table_and_repeated_rows(make_documents):
