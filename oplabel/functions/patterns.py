@@ -9,7 +9,8 @@ two agree; the places where they differ are found by
 ``java_pattern`` rewrites what Java would reject or read differently: named
 groups become plain ones, since nothing reads their names; a ``{`` that does not
 start a counted repetition is a literal brace; POSIX classes get their Java
-names; ``$`` matches only at the very end; and ``.`` leaves out only the line feed.
+names; ``$`` matches only at the very end; ``.`` leaves out only the line feed; and
+``[`` and ``&&`` inside a character class are plain characters.
 
 ``literal_prefix`` and ``prefix_level`` feed the prefix-bucketed regex join in
 ``oplabel.operators.matching``: a pattern anchored with ``^`` can only match URIs
@@ -52,9 +53,18 @@ def pattern_bytes(regexp: Column | str = "regexp") -> Column:
     return F.octet_length(_col(regexp)).cast("int")
 
 
+def _plain_class(element: Column) -> Column:
+    """One element of a pattern; in a character class, ``[`` and ``&&`` are escaped."""
+    inside = F.regexp_replace(F.substr(element, F.lit(2)), r"(\G(?:\\.|\[:\^?[a-z]+:\]|[^\\\[])*+)\[", r"$1\\[")
+    escaped = F.concat(F.lit("["), F.replace(inside, F.lit("&&"), F.lit(r"&\&")))
+    return F.when(element.startswith("[") & (F.length(element) > 1), escaped).otherwise(element)
+
+
 def java_pattern(regexp: Column | str = "regexp") -> Column:
     """The pattern spelled for ``java.util.regex``."""
-    p = F.regexp_replace(_col(regexp), r"(?<!\\)\(\?P?<\w+>", "(")
+    elements = F.regexp_extract_all(_col(regexp), F.lit(rf"(?s)\\.|{CHARACTER_CLASS}|."), F.lit(0))
+    p = F.array_join(F.transform(elements, _plain_class), "")
+    p = F.regexp_replace(p, r"(?<!\\)\(\?P?<\w+>", "(")
     p = F.regexp_replace(p, _LITERAL_BRACE, r"\\{")
     multiline = p.rlike(r"\(\?[a-zA-Z]*m")
     p = F.when(multiline, p).otherwise(F.regexp_replace(p, rf"(\G{_NO_END}*+)\$", r"$1\\z"))

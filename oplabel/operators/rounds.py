@@ -6,7 +6,8 @@ which key is fixed by the input: eligible keys are numbered once, and round
 ``r`` takes numbers ``(r-1)n+1`` to ``rn``.  So the whole progress table is
 computed in one pass, with no loop over rounds: every eligible key gets its
 round number, per-round counts are grouped by it, and the coverage after each
-round is a running sum over rounds.
+round is a running sum over rounds.  The winners are written once, so patterns are
+matched once for both the progress table and the final log.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from oplabel.operators.ranking import global_rank, running_sum
 from oplabel.operators.reports import label_coverage
 from oplabel.operators.updates import KEEP, apply_mapping
 from oplabel.schema import KEY
+from oplabel.sources.storage import write_snapshot
 
 NEVER = 2**62
 
@@ -66,7 +68,7 @@ def label_rounds_until_done(
         raise ValueError("a round must take at least one key")
     stats = stats or validate_catalog(catalog)
     found, not_found = _coverage_before(events)
-    winners = key_winners(events, catalog, stats).select(*KEY, "op_id")
+    winners = write_snapshot(key_winners(events, catalog, stats).select(*KEY, "op_id"), name="winners")
     ranked = global_rank(winners.select(*KEY), order_by=KEY, rank_col="rank").withColumn("round_no", _round_of("rank", n))
     per_key = events.groupBy(*KEY).agg(
         F.count_if(is_pending()).alias("n_pending"),
@@ -95,7 +97,7 @@ def label_request_rounds_until_done(
         raise ValueError("a round must take at least one request")
     stats = stats or validate_catalog(catalog)
     found, not_found = _coverage_before(events)
-    winners = request_winners(events, catalog, stats).select("audit_id", "op_id")
+    winners = write_snapshot(request_winners(events, catalog, stats).select("audit_id", "op_id"), name="winners")
     ranked = global_rank(winners.select("audit_id"), order_by=["audit_id"], rank_col="rank").select(
         "audit_id", _round_of("rank", n).alias("round_no")
     )

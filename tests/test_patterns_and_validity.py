@@ -17,6 +17,8 @@ MATCHES = [
     ("^/a[[:alpha:]]+$", "/axy", True), ("^/a[[:^digit:]]$", "/a1", False), ("^/a$", "/a\n", False), ("^/a$", "/a", True),
     ("^/a.b$", "/a\rb", True), ("^/a.b$", "/a\nb", False), ("^/[$]$", "/$", True), (r"^/a\$", "/a$b", True),
     ("^/(?P<pod_name>[a-z]+)$", "/pod", True), ("/{name}/", "/{name}/", True), ("^/a{2}$", "/aa", True), ("(^/a$|^/b$)", "/b", True),
+    ("^/[a[]$", "/[", True), ("^/[[b[c]+$", "/[b[c", True), ("^/[a&&b]$", "/&", True), ("^/[a&&b]$", "/a", True),
+    (r"^/[\[[:digit:][]+$", "/[7", True), (r"^/\[a[b]$", "/[ab", True),
 ]
 VALID = [
     ("(?P<pod_name>a)", True), ("[*+]", True), ("a{1000}", True), ("a{1001}", False), (r"a\Z", False), (r"a\z", True),
