@@ -385,16 +385,24 @@ def export_update_script(spark: SparkSession, tables_dir: str, reports: dict | N
     return _script_of(read_events(spark, tables_dir), reports)
 
 
-def clone_audit_log(spark: SparkSession, tables_dir: str, reports: dict | None = None) -> DataFrame:
-    """Restore the dumped log: accepted rows as a typed snapshot; rejected lines quarantined."""
-    decoded = _snapshot(dump.decode_dump(read_event_dump(spark, tables_dir), dump.EVENT_DUMP), "decoded-dump")
+def clone_audit_log(
+    spark: SparkSession, tables_dir: str, reports: dict | None = None, dump_path: str | None = None
+) -> DataFrame:
+    """Restore the dumped log: accepted rows as a typed snapshot; rejected lines quarantined.
+
+    The dump is the table of lines in ``tables_dir``, or the text files at ``dump_path`` if given.
+    """
+    lines = dump.read_dump_text(spark, dump_path) if dump_path else read_event_dump(spark, tables_dir)
+    decoded = _snapshot(dump.decode_dump(lines, dump.EVENT_DUMP), "decoded-dump")
     _report(reports, "load_counts", dump.load_summary(decoded))
     _report(reports, "rejected_lines", _snapshot(dump.rejected_lines(decoded), "rejected-lines"))
     return _snapshot(dump.accepted_rows(decoded, dump.EVENT_DUMP), "cloned-log")
 
 
-def clone_audit_log_from_dump(spark: SparkSession, tables_dir: str, reports: dict | None = None) -> DataFrame:
-    return clone_audit_log(spark, tables_dir, reports)
+def clone_audit_log_from_dump(
+    spark: SparkSession, tables_dir: str, reports: dict | None = None, dump_path: str | None = None
+) -> DataFrame:
+    return clone_audit_log(spark, tables_dir, reports, dump_path)
 
 
 def rejected_dump_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -405,17 +413,25 @@ def check_audit_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dump.check_dump(dump.decode_dump(read_event_dump(spark, tables_dir), dump.EVENT_DUMP), dump.EVENT_DUMP)
 
 
-def clone_catalog(spark: SparkSession, tables_dir: str, reports: dict | None = None) -> DataFrame:
-    """Restore the dumped catalog; rejected lines quarantined, pattern problems reported."""
-    decoded = dump.decode_dump(read_catalog_dump(spark, tables_dir), dump.CATALOG_DUMP)
+def clone_catalog(
+    spark: SparkSession, tables_dir: str, reports: dict | None = None, dump_path: str | None = None
+) -> DataFrame:
+    """Restore the dumped catalog; rejected lines quarantined, pattern problems reported.
+
+    The dump is the table of lines in ``tables_dir``, or the text files at ``dump_path`` if given.
+    """
+    lines = dump.read_dump_text(spark, dump_path) if dump_path else read_catalog_dump(spark, tables_dir)
+    decoded = dump.decode_dump(lines, dump.CATALOG_DUMP)
     _report(reports, "rejected_lines", _snapshot(dump.rejected_lines(decoded), "rejected-catalog-lines"))
     catalog = _snapshot(dump.accepted_rows(decoded, dump.CATALOG_DUMP), "cloned-catalog")
     _report(reports, "check_patterns", pattern_problems(catalog))
     return catalog
 
 
-def clone_catalog_from_dump(spark: SparkSession, tables_dir: str, reports: dict | None = None) -> DataFrame:
-    return clone_catalog(spark, tables_dir, reports)
+def clone_catalog_from_dump(
+    spark: SparkSession, tables_dir: str, reports: dict | None = None, dump_path: str | None = None
+) -> DataFrame:
+    return clone_catalog(spark, tables_dir, reports, dump_path)
 
 
 def check_catalog_dump(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from oplabel.plans import jobs
 from oplabel.schema import CATALOG_COLUMNS, EVENT_COLUMNS, EVENT_KEY, EVENT_NOT_NULL, JSON_COLUMNS, TIMESTAMP_COLUMNS
 from oplabel.sources import dump
-from oplabel.sources.tables import read_event_dump, read_events
+from oplabel.sources.tables import read_catalog_dump, read_event_dump, read_events
 from tests.compare import _norm
 
 ESC = {"t": "\t", "n": "\n", "r": "\r", "b": "\b", "f": "\f", "v": "\v"}
@@ -150,6 +150,15 @@ def test_catalog_round_trip_keeps_duplicates(spark, small_dir):
     assert _rows(back) == _rows(catalog)
 
 
+def test_dumps_are_restored_from_text_files(spark, small_dir, tmp_path):
+    for read, clone in ((read_event_dump, jobs.clone_audit_log_from_dump), (read_catalog_dump, jobs.clone_catalog_from_dump)):
+        path = tmp_path / f"{read.__name__}.tsv"
+        lines = [row.line for row in read(spark, small_dir).orderBy("line_no").collect()]
+        path.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8", newline="")
+        from_text = clone(spark, small_dir, dump_path=str(path)).collect()
+        assert from_text and Counter(map(repr, from_text)) == Counter(map(repr, clone(spark, small_dir).collect()))
+
+
 def test_escapes_and_nulls(spark):
     # Values made up for the test: every escape a dump writes, plus NULL and the empty string.
     values = [("a\\b\tc\nd\re\bf\fg\vh",), ("",), (None,), ("\\N",), ("back\\\\slash",)]
