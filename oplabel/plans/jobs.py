@@ -18,19 +18,21 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oplabel.operators import export, labelling, matching, reports
+from oplabel.operators import coverage, export, labelling, matching, reports
 from oplabel.operators.catalog import (
     CatalogStats,
     catalog_duplicate_patterns as _catalog_duplicate_patterns,
     distinct_patterns as _distinct_patterns,
     pattern_problems,
+    re2_valid,
     validate_catalog,
 )
 from oplabel.operators.resolve import best_operation_per_key as _best_operation_per_key
 from oplabel.operators.resolve import sibling_labels as _sibling_labels
 from oplabel.operators.rounds import label_request_rounds_until_done as _request_rounds
 from oplabel.operators.rounds import label_rounds_until_done as _key_rounds
-from oplabel.operators.updates import KEEP, OVERWRITE, reset_labels as _reset_labels
+from oplabel.operators.suggest import suggest_patterns as _suggest_patterns
+from oplabel.operators.updates import KEEP, OVERWRITE, apply_mapping, reset_labels as _reset_labels
 from oplabel.schema import CATALOG_COLUMNS, EVENT_COLUMNS, EVENT_SCHEMA, KEY, TIMESTAMP_COLUMNS
 from oplabel.sources import dump
 from oplabel.sources.database import read_database, uuid_range_bounds, write_labels_database
@@ -48,15 +50,15 @@ log = logging.getLogger(__name__)
 
 
 def _report(reports: dict | None, name: str, value) -> None:
-    """Log a number or a path; keep a table whole, in ``reports`` or else as a snapshot that the log names."""
-    if reports is not None:
-        reports[name] = value
-    elif isinstance(value, DataFrame):
+    """Log a number or a path; write a table and log where.  ``reports`` gets the number, path or written table."""
+    if isinstance(value, DataFrame):
         path = new_path(value.sparkSession, name)
-        value.write.parquet(path)
         log.info("%s: %s", name, path)
+        value = write_snapshot(value, path)
     else:
         log.info("%s: %s", name, value)
+    if reports is not None:
+        reports[name] = value
 
 
 def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -112,8 +114,6 @@ class LabelRun:
         )
 
     def labelled(self, on_existing: str = OVERWRITE) -> DataFrame:
-        from oplabel.operators.updates import apply_mapping
-
         return apply_mapping(self.events, self.winners.select(*KEY, "op_id"), KEY, on_existing)
 
 
@@ -346,6 +346,26 @@ def operations_per_testrun(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.operations_per_testrun(_labels_only(spark, tables_dir))
 
 
+def coverage_by_kind(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return coverage.coverage_by_kind(_labels_only(spark, tables_dir), read_catalog(spark, tables_dir))
+
+
+def operation_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return coverage.operation_latency(_labels_only(spark, tables_dir))
+
+
+def testrun_coverage_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return coverage.testrun_coverage_changes(_labels_only(spark, tables_dir), read_catalog(spark, tables_dir))
+
+
+def rank_tests_by_new_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return coverage.rank_tests_by_new_coverage(_labels_only(spark, tables_dir), read_catalog(spark, tables_dir))
+
+
+def suggest_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _suggest_patterns(*_inputs(spark, tables_dir))
+
+
 # --- export and replay -------------------------------------------------------
 
 
@@ -385,6 +405,28 @@ def export_update_script(spark: SparkSession, tables_dir: str, reports: dict | N
     return _script_of(read_events(spark, tables_dir), reports)
 
 
+def _restore(lines: DataFrame, spec: dump.DumpSpec, table: str, reports: dict | None) -> tuple[DataFrame, DataFrame]:
+    """Decode a dump's lines once, write the accepted rows as a typed table, and set the rejected lines aside.
+
+    Returns the decoded lines and the restored table.
+    """
+    decoded = _snapshot(dump.decode_dump(lines, spec), f"decoded-{table}")
+    _report(reports, f"rejected_{table}", dump.rejected_lines(decoded))
+    return decoded, _snapshot(dump.accepted_rows(decoded, spec), f"restored-{table}")
+
+
+def restore_dump_files(spark: SparkSession, log_path: str, catalog_path: str, reports: dict | None = None) -> DataFrame:
+    """Restore the log and the catalog from text dump files, and count each file's lines by what became of them."""
+    counts = []
+    for table, spec, path in (("audit_events", dump.EVENT_DUMP, log_path), ("api_operations", dump.CATALOG_DUMP, catalog_path)):
+        lines = dump.read_dump_text(spark, path)
+        decoded, restored = _restore(lines, spec, table, reports)
+        if reports is not None:
+            reports[f"restored_{table}"] = restored
+        counts.append(dump.line_outcomes(lines, decoded).select(F.lit(table).alias("table_name"), "outcome", "n_lines"))
+    return counts[0].unionByName(counts[1])
+
+
 def clone_audit_log(
     spark: SparkSession, tables_dir: str, reports: dict | None = None, dump_path: str | None = None
 ) -> DataFrame:
@@ -393,10 +435,9 @@ def clone_audit_log(
     The dump is the table of lines in ``tables_dir``, or the text files at ``dump_path`` if given.
     """
     lines = dump.read_dump_text(spark, dump_path) if dump_path else read_event_dump(spark, tables_dir)
-    decoded = _snapshot(dump.decode_dump(lines, dump.EVENT_DUMP), "decoded-dump")
+    decoded, restored = _restore(lines, dump.EVENT_DUMP, "audit_events", reports)
     _report(reports, "load_counts", dump.load_summary(decoded))
-    _report(reports, "rejected_lines", _snapshot(dump.rejected_lines(decoded), "rejected-lines"))
-    return _snapshot(dump.accepted_rows(decoded, dump.EVENT_DUMP), "cloned-log")
+    return restored
 
 
 def clone_audit_log_from_dump(
@@ -421,9 +462,7 @@ def clone_catalog(
     The dump is the table of lines in ``tables_dir``, or the text files at ``dump_path`` if given.
     """
     lines = dump.read_dump_text(spark, dump_path) if dump_path else read_catalog_dump(spark, tables_dir)
-    decoded = dump.decode_dump(lines, dump.CATALOG_DUMP)
-    _report(reports, "rejected_lines", _snapshot(dump.rejected_lines(decoded), "rejected-catalog-lines"))
-    catalog = _snapshot(dump.accepted_rows(decoded, dump.CATALOG_DUMP), "cloned-catalog")
+    _, catalog = _restore(lines, dump.CATALOG_DUMP, "api_operations", reports)
     _report(reports, "check_patterns", pattern_problems(catalog))
     return catalog
 
@@ -445,10 +484,15 @@ def check_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pattern_problems(dump.accepted_rows(decoded, dump.CATALOG_DUMP))
 
 
-def _dump_lines(df: DataFrame, columns: Iterable[str], timestamps: Iterable[str], reports: dict | None) -> DataFrame:
-    lines = dump.encode_dump(df, list(columns), list(timestamps))
+def _dump_files(df: DataFrame, columns: Iterable[str], timestamps: Iterable[str]) -> str:
+    """Write a table as text dump files; returns their folder."""
     path = new_path(df.sparkSession, "dump")
-    dump.write_text(lines, path)
+    dump.write_text(dump.encode_dump(df, list(columns), list(timestamps)), path)
+    return path
+
+
+def _dump_lines(df: DataFrame, columns: Iterable[str], timestamps: Iterable[str], reports: dict | None) -> DataFrame:
+    path = _dump_files(df, columns, timestamps)
     _report(reports, "dump_path", path)
     return df.sparkSession.read.text(path).select(F.col("value").alias("line"))
 
@@ -496,6 +540,59 @@ def dump_label_redump(spark: SparkSession, tables_dir: str, reports: dict | None
     return _dump_lines(labelled, EVENT_COLUMNS, TIMESTAMP_COLUMNS, reports)
 
 
+def clone_label_restore(spark: SparkSession, tables_dir: str, reports: dict | None = None) -> DataFrame:
+    """Clone the log and its catalog through text dumps, label the clone, and bring its labels back to the log.
+
+    Returns the log with the greatest label that the clone has for each key.
+    """
+    original, catalog = _inputs(spark, tables_dir)
+    log_path = _dump_files(original, EVENT_COLUMNS, TIMESTAMP_COLUMNS)
+    catalog_path = _dump_files(catalog, CATALOG_COLUMNS, ())
+    restored_catalog = clone_catalog(spark, tables_dir, reports, catalog_path)
+    labelled = _label_log(clone_audit_log(spark, tables_dir, reports, log_path), restored_catalog, reports)
+    _script_of(labelled, reports)
+    return _snapshot(labelling.sync_labels(labelled, original), "relabelled-original")
+
+
+def adopt_new_catalog(spark: SparkSession, tables_dir: str, reports: dict | None = None) -> DataFrame:
+    """Restore the dumped catalog, relabel the whole log with it, and count what moves between operations.
+
+    Patterns that aren't valid are set aside.  Each distinct key is matched once per catalog; the log itself is only
+    counted by key and rewritten with its new labels.
+    """
+    events, catalog = _inputs(spark, tables_dir)
+    validate_catalog(catalog)  # before anything is written
+    restored = clone_catalog(spark, tables_dir, reports)
+    valid = re2_valid("regexp")
+    _report(reports, "invalid_patterns", restored.filter(~valid).withColumn("reason", F.lit("invalid pattern")))
+    new_catalog = _snapshot(restored.filter(valid), "new-catalog")
+
+    keys = _snapshot(events.groupBy(*KEY).agg(F.count("*").alias("n_rows")), "keys")
+    unlabelled = keys.withColumn("op_id", F.lit(None).cast("string"))
+    old, new = (
+        _snapshot(labelling.key_winners(unlabelled, c).select(*KEY, "op_id"), "winners") for c in (catalog, new_catalog)
+    )
+    _report(reports, "relabelled_log", apply_mapping(_reset_labels(events), new, KEY, OVERWRITE))
+    moved = keys.join(old.withColumnRenamed("op_id", "old_op_id"), KEY, "left").join(
+        new.withColumnRenamed("op_id", "new_op_id"), KEY, "left"
+    ).filter(~F.col("old_op_id").eqNullSafe(F.col("new_op_id")))
+    return moved.groupBy("old_op_id", "new_op_id").agg(F.count("*").alias("n_keys"), F.sum("n_rows").alias("n_rows"))
+
+
+def label_arrivals_and_export(
+    spark: SparkSession, tables_dir: str, paths: streams.StreamPaths | None = None, reports: dict | None = None
+) -> DataFrame:
+    """Take new arrivals into the log, label what is pending, and write update statements for the keys labelled."""
+    catalog = read_catalog(spark, tables_dir)
+    stats = validate_catalog(catalog)  # before anything is written
+    run = LabelRun(merge_stream_into_log(spark, tables_dir, paths), catalog, stats)
+    winners = _snapshot(run.winners.select(*KEY, "op_id"), "winners")
+    _report(reports, "labelled_log", apply_mapping(run.events, winners, KEY, OVERWRITE))
+    statements = _snapshot(export.render_updates(export.chunk_mapping(winners)), "update-statements")
+    _report(reports, "script_path", write_script(statements))
+    return statements
+
+
 # --- databases --------------------------------------------------------------
 
 
@@ -561,6 +658,15 @@ def stream_hits_per_operation(
     )
 
 
+def stream_label_changes(
+    spark: SparkSession, tables_dir: str, arrivals: str, paths: streams.StreamPaths | None = None
+) -> DataFrame:
+    """The rows that later batches relabel, for arrival files in the folder ``arrivals``, one batch each."""
+    return streams.stream_label_changes(
+        spark, arrivals, read_catalog(spark, tables_dir), paths or _stream_paths(spark, "stream-label-changes")
+    )
+
+
 def label_stream_overwrite(spark: SparkSession, tables_dir: str, paths: streams.StreamPaths | None = None) -> DataFrame:
     return streams.label_stream_overwrite(
         spark, table_path(tables_dir, "audit_stream"), read_catalog(spark, tables_dir),

@@ -2,7 +2,7 @@
 
 Both tables are flat and all text except the two timestamps.  Spark file
 sources do not enforce NOT NULL or keys, so the constraints are kept here as
-plain lists and checked by ``oplabel.sources.checks``.
+plain lists and checked by ``oplabel.sources.dump``.
 """
 
 from __future__ import annotations
@@ -42,5 +42,10 @@ STREAM_SCHEMA = T.StructType(
     + list(EVENT_SCHEMA.fields)
 )
 
+# Events in the batches they arrived in.
+ARRIVAL_SCHEMA = T.StructType(
+    [T.StructField("seq", T.LongType(), True), T.StructField("batch_no", T.LongType(), True)] + list(EVENT_SCHEMA.fields)
+)
+
 # The unit of labelling.
 KEY = ["request_uri", "verb"]

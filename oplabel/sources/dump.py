@@ -206,16 +206,16 @@ def decode_dump(lines: DataFrame, spec: DumpSpec) -> DataFrame:
         .when(any_of("__json"), F.lit("json"))
     )
     out = out.withColumn("reason", first)
-    if spec.key:
-        out = _mark_duplicate_keys(out, spec)
-    return out
+    return _mark_duplicate_keys(out, spec) if spec.key else out.withColumn("repeated", F.lit(False))
 
 
 def _mark_duplicate_keys(decoded: DataFrame, spec: DumpSpec) -> DataFrame:
     """``reason`` becomes ``duplicate_key`` for passing lines whose key holds differing rows.
 
     A key has differing rows exactly when the smallest and the greatest of its
-    passing rows differ, so one windowed min/max per key decides it.
+    passing rows differ, so one windowed min/max per key decides it.  The same
+    window marks all but the first of a key's lines as ``repeated``, so rows are
+    shuffled once.
     """
     row = F.struct(*[F.col(c) for c in spec.columns])
     passing = F.col("reason").isNull()
@@ -224,17 +224,27 @@ def _mark_duplicate_keys(decoded: DataFrame, spec: DumpSpec) -> DataFrame:
     own = F.concat(F.lit("#"), F.col("line_no").cast("string"))
     per_key = Window.partitionBy(
         *[F.when(passing, F.col(k).cast("string")).otherwise(own) for k in spec.key]
-    )
-    lo = F.min(F.when(passing, row)).over(per_key)
-    hi = F.max(F.when(passing, row)).over(per_key)
+    ).orderBy("line_no")
+    whole_key = per_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    lo = F.min(F.when(passing, row)).over(whole_key)
+    hi = F.max(F.when(passing, row)).over(whole_key)
     differs = passing & ~lo.eqNullSafe(hi)
-    return decoded.withColumn("reason", F.when(differs, F.lit("duplicate_key")).otherwise(F.col("reason")))
+    return decoded.withColumns({
+        "reason": F.when(differs, F.lit("duplicate_key")).otherwise(F.col("reason")),
+        "repeated": F.row_number().over(per_key) > 1,
+    })
 
 
 def accepted_rows(decoded: DataFrame, spec: DumpSpec) -> DataFrame:
     """The typed rows of accepted lines; with a key, identical lines count once."""
-    ok = decoded.filter(F.col("reason").isNull()).select(*spec.columns)
-    return ok.dropDuplicates(list(spec.key)) if spec.key else ok
+    return decoded.filter(F.col("reason").isNull() & ~F.col("repeated")).select(*spec.columns)
+
+
+def line_outcomes(lines: DataFrame, decoded: DataFrame) -> DataFrame:
+    """(outcome, n_lines): every line of a dump is ``loaded``, ``repeated``, ``end_of_data`` or rejected for a reason."""
+    outcome = F.coalesce("reason", F.when(F.col("repeated"), "repeated").otherwise("loaded"))
+    ends = lines.filter(F.col("line") == END_OF_DATA).select(F.lit("end_of_data").alias("outcome"))
+    return decoded.select(outcome.alias("outcome")).union(ends).groupBy("outcome").agg(F.count("*").alias("n_lines"))
 
 
 def rejected_lines(decoded: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ temporary folder, which is then recorded as its checkpoint directory.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -49,12 +48,3 @@ def write_snapshot(df: DataFrame, path: str | None = None, name: str = "snapshot
     path = path or new_path(spark, name)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
-
-
-def local_dir(path: str) -> str:
-    """The local path of a ``file:`` URI, for tests that inspect written text."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def exists_locally(path: str) -> bool:
-    return os.path.exists(local_dir(path))

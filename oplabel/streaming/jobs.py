@@ -14,6 +14,7 @@ a new checkpoint appends to a used sink instead of taking its batches for done.
 * ``stream_hits_per_operation`` - running counts of distinct events per label.
 * ``label_stream_overwrite`` - the overwrite rule on a stream: new pending rows of a key
   relabel the key's earlier rows too.
+* ``stream_label_changes`` - the audit trail of that rule: which earlier rows each batch relabels.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from oplabel.operators.labelling import key_winners
 from oplabel.operators.matching import key_candidates, pending_key_set
 from oplabel.operators.resolve import best_operation_per_key
 from oplabel.operators.updates import KEEP, apply_mapping
-from oplabel.schema import EVENT_COLUMNS, EVENT_KEY, KEY, STREAM_SCHEMA
+from oplabel.schema import ARRIVAL_SCHEMA, EVENT_COLUMNS, EVENT_KEY, KEY, STREAM_SCHEMA
 
 STREAM_DIR = "stream_id="
 BATCH_DIR = "batch_id="
@@ -58,10 +59,12 @@ def stream_source(spark: SparkSession, path: str) -> tuple[str, str | None]:
     return hpath.getParent().toString(), hpath.getName()
 
 
-def read_event_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+def read_event_stream(
+    spark: SparkSession, path: str, files_per_batch: int | None = None, schema: T.StructType = STREAM_SCHEMA
+) -> DataFrame:
     """The arrived events under ``path`` (a folder, or one file) as a stream with the declared stream schema."""
     folder, name = stream_source(spark, path)
-    reader = spark.readStream.schema(STREAM_SCHEMA)
+    reader = spark.readStream.schema(schema)
     if name:
         reader = reader.option("pathGlobFilter", name)
     if files_per_batch:
@@ -264,3 +267,42 @@ def label_stream_overwrite(
     relabel = F.col("__last_batch").isNotNull() & (F.col("batch_id") <= F.col("__last_batch"))
     label = F.when(relabel, F.col("__winner")).otherwise(F.col("op_id"))
     return joined.select(*[label.alias(c) if c == "op_id" else F.col(c) for c in STREAM_SCHEMA.fieldNames()])
+
+
+CHANGE_SCHEMA = T.StructType([
+    T.StructField(name, T.LongType() if name in ("seq", "batch_no", "relabelled_in") else T.StringType())
+    for name in ("seq", "batch_no", *EVENT_KEY, *KEY, "relabelled_in", "old_op_id", "new_op_id")
+])
+
+
+def stream_label_changes(spark: SparkSession, source: str, catalog: DataFrame, paths: StreamPaths) -> DataFrame:
+    """Which rows of earlier batches each arriving batch relabels under the overwrite rule.
+
+    Every file in the folder ``source`` is one batch, and they are taken in the order of their times.  A pending row
+    gives every row of its key so far the key's winner.  The rows that this can still happen to, and the changes, are
+    kept in two tables with a few columns.  A relabelled row carries its key's winner for good, so it changes once.
+    """
+    stats = validate_catalog(catalog)
+    row = ["seq", "batch_no", *EVENT_KEY, *KEY, "op_id"]
+    row_schema = T.StructType([ARRIVAL_SCHEMA[c] for c in row])
+    sinks = {name: _join(paths.sink, name) for name in ("winners", "rows", "changes")}
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        stream = f"{STREAM_DIR}{stream_id(spark, paths.checkpoint)}"
+        earlier = lambda name, schema: read_sink(
+            spark, _join(sinks[name], stream), schema, but=_join(sinks[name], f"{stream}/{BATCH_DIR}{batch_id}")
+        )
+        number = batch.agg(F.max("batch_no")).first()[0]
+        _write_batch(key_winners(batch, catalog, stats).select(*KEY, "op_id"), sinks["winners"], paths.checkpoint, batch_id)
+        winners = spark.read.parquet(_join(sinks["winners"], f"{stream}/{BATCH_DIR}{batch_id}")).withColumnRenamed("op_id", "new_op_id")
+        changeable = batch.filter(F.col("op_id").isNotNull()).select(*row).join(winners, KEY, "left_anti")
+        _write_batch(changeable.select(*row), sinks["rows"], paths.checkpoint, batch_id)
+        changes = (
+            earlier("rows", row_schema).join(winners, KEY).filter("op_id != new_op_id")
+            .join(earlier("changes", CHANGE_SCHEMA).select("seq"), "seq", "left_anti")
+            .withColumns({"relabelled_in": F.lit(number).cast("long"), "old_op_id": F.col("op_id")})
+        )
+        _write_batch(changes.select(*CHANGE_SCHEMA.fieldNames()), sinks["changes"], paths.checkpoint, batch_id)
+
+    _run(read_event_stream(spark, source, 1, ARRIVAL_SCHEMA), handle, paths.checkpoint)
+    return read_sink(spark, _join(sinks["changes"], f"{STREAM_DIR}{stream_id(spark, paths.checkpoint)}"), CHANGE_SCHEMA)
