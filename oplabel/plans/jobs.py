@@ -607,7 +607,7 @@ def clone_from_database(
     from oplabel.schema import CATALOG_SCHEMA
 
     catalog = read_database(spark, url, catalog_table, CATALOG_SCHEMA, properties=properties)
-    _report(reports, "catalog", _snapshot(catalog, "cloned-catalog"))
+    _report(reports, "catalog", catalog)
     return _snapshot(events, "cloned-log")
 
 
