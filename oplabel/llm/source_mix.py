@@ -1,7 +1,7 @@
 """Sampling a corpus so that its sources, languages and topics get given shares.
 
 Iterative proportional fitting finds one factor per source, language and topic such that the token weights meet all
-three sets of shares at once.  A document is kept with the product of its factors as its probability.
+three sets of shares at once.  A document is kept with the product of its factors as its probability, at most 1.
 """
 
 from __future__ import annotations
@@ -20,6 +20,10 @@ EXPONENTS = {"source": 0.7, "lang": 0.8, "topic": 1.0}
 #: Values with a smaller share of the tokens are weighted together, so a dimension has at most 1000 of its own.
 LEAST_SHARE = 0.001
 REST = "\0rest"
+#: The scarcest texts, up to this share of the tokens, are kept whole and do not hold down the rate of all others.
+SCARCE = 0.01
+#: Bounds of a factor.  Shares that contradict each other would drive factors apart for ever.
+FACTOR_RANGE = (1e-30, 1e30)
 HASH_BITS = 53
 
 
@@ -37,28 +41,65 @@ def text_form(text: Column) -> Column:
     )
 
 
+def cell_rates(cells: np.ndarray, factors: list[np.ndarray], cap: float = np.inf) -> np.ndarray:
+    return np.minimum(cap, np.prod([f[cells[:, k]] for k, f in enumerate(factors)], axis=0))
+
+
 def rake(
-    cells: np.ndarray, weights: np.ndarray, targets: list[np.ndarray], rounds: int = 1000, tolerance: float = 1e-9
+    cells: np.ndarray, weights: np.ndarray, targets: list[np.ndarray], rounds: int = 1000, tolerance: float = 1e-9,
+    cap: float = np.inf,
 ) -> list[np.ndarray]:
     """One factor per value of each dimension, so that the weighted cells sum to the target shares.
 
     ``cells`` holds each cell's value number per dimension.  Every step scales one dimension to its targets; the steps
-    repeat until none changes a factor by more than the tolerance.
+    repeat until none changes a factor by more than the tolerance.  No cell is scaled by more than ``cap``.
     """
     factors = [np.ones(len(target)) for target in targets]
     for _ in range(rounds):
         change = 0.0
         for d, target in enumerate(targets):
-            scaled = weights * np.prod([f[cells[:, k]] for k, f in enumerate(factors)], axis=0)
-            now = np.bincount(cells[:, d], scaled, minlength=len(target))
+            now = np.bincount(cells[:, d], weights * cell_rates(cells, factors, cap), minlength=len(target))
             step = np.divide(target, now, out=np.ones_like(target), where=now > 0)
-            factors[d] *= step
+            factors[d] = np.where(target > 0, np.clip(factors[d] * step, *FACTOR_RANGE), factors[d] * step)
             change = max(change, np.abs(step - 1).max(initial=0.0))
         if change <= tolerance:
             break
     return factors
 
 
+def share_out(total: float, target: np.ndarray, available: np.ndarray) -> np.ndarray:
+    """Split a total by the target shares; what a value lacks goes to the others."""
+    level, short = total, np.zeros(len(target), bool)
+    while (now := available < level * target * (1 - 1e-12)).sum() > short.sum():
+        short = now
+        level = (total - available[short].sum()) / (target[~short].sum() or 1)
+    return np.where(short, available, level * target)
+
+
+def keep_factors(
+    cells: np.ndarray, weights: np.ndarray, targets: list[np.ndarray], firm: list[int], scarce: float = SCARCE
+) -> list[np.ndarray]:
+    """Factors whose product, at most 1, is the probability to keep a cell's documents.
+
+    The rate of the whole is as large as the targets allow for all but the ``scarce`` share of the tokens.  Cells too
+    scarce for that rate are kept whole, and the others are raked to the shares left open.  The dimensions in ``firm``
+    meet their targets in any case.
+    """
+    factors = rake(cells, weights, targets)
+    rates = cell_rates(cells, factors)
+    if not rates.any():
+        return factors
+    falling = np.argsort(-rates)
+    highest = rates[falling][np.cumsum(weights[falling]) > scarce * weights.sum()][0]
+    available = [np.bincount(cells[:, d], weights * (rates > 0), minlength=len(t)) for d, t in enumerate(targets)]
+    for d in firm:
+        highest = max(highest, np.divide(targets[d], available[d], out=np.zeros(len(targets[d])), where=available[d] > 0).max())
+    if rates.max() <= highest:
+        return [factors[0] / highest, *factors[1:]]
+    total = (weights * np.minimum(1, rates / highest)).sum()
+    return rake(cells, weights, [share_out(total, t, a) for t, a in zip(targets, available)], cap=1.0)
+
+
 def keep_probabilities(
     docs: DataFrame,
     tokens: Column,
@@ -69,8 +110,8 @@ def keep_probabilities(
     """Each row's number of tokens, its probability to be kept, and whether it is ``sampled``.
 
     ``targets`` names the columns to balance.  A mapping gives the share of each value, and values it leaves out split
-    nothing; a number evens out the natural shares by that exponent.  Probabilities are as large as the shares allow:
-    the scarcest kind of document is kept whole.  Null is a value like any other.  A row's draw depends only on its
+    nothing; a number evens out the natural shares by that exponent.  Probabilities are as large as the shares allow.
+    Under an exponent, values too scarce for their share are kept whole and the others share the rest.  Null is a value like any other.  A row's draw depends only on its
     id and the seed, so repeated ids share their fate.  Empty texts count as one token; an empty table gives no rows.
     """
     names = list(targets)
@@ -100,10 +141,10 @@ def keep_probabilities(
     columns = [f"{c}_no" for c in names]
     grouped = coded.groupBy(*columns).agg(F.sum("n").alias("n")).collect()
     grid = np.array([r[:-1] for r in grouped], dtype=int).reshape(-1, len(names))
-    factors = rake(grid, np.array([r.n / total for r in grouped]), shares)
-    highest = np.prod([f[grid[:, k]] for k, f in enumerate(factors)], axis=0).max(initial=0.0) or 1.0
+    firm = [d for d, c in enumerate(names) if isinstance(targets[c], Mapping)]
+    factors = keep_factors(grid, np.array([r.n / total for r in grouped]), shares, firm)
 
-    probability = F.lit(1.0 / float(highest))
+    probability = F.lit(1.0)
     for c, number, factor in zip(names, numbers, factors):
         table = spark.createDataFrame([(v, float(factor[i])) for v, i in number.items()], f"_{c} string, {c}_factor double")
         rows = rows.join(F.broadcast(table), f"_{c}", "left").fillna(float(factor[number[REST]]), f"{c}_factor")

@@ -1,7 +1,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from oplabel.llm.source_mix import keep_probabilities, n_words, rake, with_topic
+from oplabel.llm.source_mix import cell_rates, keep_factors, keep_probabilities, n_words, rake, with_topic
 
 
 def test_raked_weights_meet_every_marginal():
@@ -31,6 +31,32 @@ def test_expected_and_drawn_tokens_follow_the_given_shares(spark):
                 assert abs(r.w / total - shares[r[column]]) < slack
 
 
+def test_a_stray_row_leaves_the_rate_of_the_others(spark):
+    def kept(strays):
+        docs = spark.range(20_000 + strays).select(
+            F.col("id").alias("doc_id"), F.lit("a b c").alias("text"),
+            F.when(F.col("id") >= 20_000, "stray").when(F.col("id") % 3 == 0, "hot").otherwise("s").alias("source"),
+            F.when(F.col("id") >= 20_000, None).when(F.col("id") % 7 < 4, "en").otherwise("de").alias("lang"),
+        )
+        got = keep_probabilities(docs, n_words(docs), {"source": 0.7, "lang": 0.8})
+        return {r.source: r.p for r in got.groupBy("source").agg(F.avg("probability").alias("p")).collect()}
+
+    without, with_stray = kept(0), kept(1)
+    assert with_stray["stray"] > 0.999
+    assert all(abs(with_stray[source] - p) < 0.01 for source, p in without.items())
+
+
+def test_scarce_cells_are_kept_whole_and_the_others_meet_the_open_shares():
+    cells = np.array([(a, b) for a in range(3) for b in range(2)])
+    weights = np.array([0.3, 0.2995, 0.2, 0.2, 0.0003, 0.0002])
+    targets = [np.array([0.5, 0.4, 0.1]), np.array([0.4, 0.6])]
+    got = cell_rates(cells, keep_factors(cells, weights, targets, []), 1.0) * weights
+    assert np.allclose(got[4:], weights[4:], rtol=1e-3)
+    assert np.isclose(got[:2].sum() / got[2:4].sum(), 0.5 / 0.4) and np.isclose(got[::2].sum() / got.sum(), 0.4)
+    firm = cell_rates(cells, keep_factors(cells, weights, targets, [0]), 1.0) * weights
+    assert np.allclose(np.bincount(cells[:, 0], firm) / firm.sum(), targets[0], rtol=1e-3)
+
+
 def test_odd_rows_have_a_probability(make_documents, odd_rows):
     docs = with_topic(make_documents(odd_rows))
     got = keep_probabilities(docs, n_words(docs)).collect()
