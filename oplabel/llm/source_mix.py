@@ -17,9 +17,8 @@ from oplabel.sources.storage import write_snapshot
 
 #: How far natural shares are evened out: a share s becomes s ** exponent, scaled to sum to one.
 EXPONENTS = {"source": 0.7, "lang": 0.8, "topic": 1.0}
-#: Values with a smaller share of the tokens are weighted together, so a dimension has at most 1000 of its own.
-LEAST_SHARE = 0.001
-REST = "\0rest"
+#: More kinds of text than this are raked as Spark tables, fewer in memory.
+MAX_CELLS_IN_MEMORY = 100_000
 #: The scarcest texts, up to this share of the tokens, are kept whole and do not hold down the rate of all others.
 SCARCE = 0.01
 #: Bounds of a factor.  Shares that contradict each other would drive factors apart for ever.
@@ -67,6 +66,12 @@ def rake(
     return factors
 
 
+def common_rate(rates: np.ndarray, weights: np.ndarray, scarce: float) -> float:
+    """The highest rate of all cells but the scarcest, which hold up to the ``scarce`` share of the tokens."""
+    falling = np.argsort(-rates)
+    return rates[falling][np.cumsum(weights[falling]) > scarce * weights.sum()][0]
+
+
 def share_out(total: float, target: np.ndarray, available: np.ndarray) -> np.ndarray:
     """Split a total by the target shares; what a value lacks goes to the others."""
     level, short = total, np.zeros(len(target), bool)
@@ -89,8 +94,7 @@ def keep_factors(
     rates = cell_rates(cells, factors)
     if not rates.any():
         return factors
-    falling = np.argsort(-rates)
-    highest = rates[falling][np.cumsum(weights[falling]) > scarce * weights.sum()][0]
+    highest = common_rate(rates, weights, scarce)
     available = [np.bincount(cells[:, d], weights * (rates > 0), minlength=len(t)) for d, t in enumerate(targets)]
     for d in firm:
         highest = max(highest, np.divide(targets[d], available[d], out=np.zeros(len(targets[d])), where=available[d] > 0).max())
@@ -100,6 +104,110 @@ def keep_factors(
     return rake(cells, weights, [share_out(total, t, a) for t, a in zip(targets, available)], cap=1.0)
 
 
+def factors_in_memory(cells: DataFrame, rules: Mapping[str, Mapping[str, float] | float]) -> list[DataFrame]:
+    """For each column of ``rules`` a table of its values and their factors; ``n`` is the tokens of a cell."""
+    found = cells.select(*[f"_{c}" for c in rules], "n").collect()
+    weights = np.array([r.n for r in found], dtype=float) / (sum(r.n for r in found) or 1)
+    numbers = [{v: i for i, v in enumerate(sorted({r[d] for r in found}))} for d in range(len(rules))]
+    grid = np.array([[number[r[d]] for d, number in enumerate(numbers)] for r in found], dtype=int).reshape(-1, len(rules))
+    shares = []
+    for d, (number, rule) in enumerate(zip(numbers, rules.values())):
+        natural = np.bincount(grid[:, d], weights, minlength=len(number))
+        wanted = np.array([rule.get(v, 0.0) for v in number]) if isinstance(rule, Mapping) else natural**rule
+        shares.append(wanted / (wanted.sum() or 1))
+    firm = [d for d, rule in enumerate(rules.values()) if isinstance(rule, Mapping)]
+    factors = keep_factors(grid, weights, shares, firm)
+    return [
+        F.broadcast(cells.sparkSession.createDataFrame(list(zip(number, factor.tolist())), f"_{c} string, {c}_factor double"))
+        for c, number, factor in zip(rules, numbers, factors)
+    ]
+
+
+def _with_rates(cells: DataFrame, tables: Mapping[str, DataFrame], cap: float) -> DataFrame:
+    rate = F.lit(1.0)
+    for c, table in tables.items():
+        cells = cells.join(table.select(f"_{c}", F.col("factor").alias(f"{c}_factor")), f"_{c}")
+        rate = rate * F.col(f"{c}_factor")
+    return cells.withColumn("rate", F.least(rate, F.lit(cap)))
+
+
+def _rake_tables(
+    cells: DataFrame, tables: dict[str, DataFrame], cap: float = float("inf"), rounds: int = 100, tolerance: float = 1e-5
+) -> dict[str, DataFrame]:
+    """``rake`` for tables of values with their ``target`` and ``factor``.
+
+    The steps repeat until none moves more than the tolerance, as a share of the mixture.
+    """
+    for _ in range(rounds):
+        moved = 0.0
+        for c in tables:
+            now = _with_rates(cells, tables, cap).groupBy(f"_{c}").agg(F.sum(F.col("weight") * F.col("rate")).alias("now"))
+            step = F.when(F.col("now") > 0, F.col("target") / F.col("now")).otherwise(1.0)
+            factor = F.greatest(F.least(F.col("factor") * step, F.lit(FACTOR_RANGE[1])), F.lit(FACTOR_RANGE[0]))
+            stepped = tables[c].join(now, f"_{c}").select(
+                f"_{c}", "target", F.when(F.col("target") > 0, factor).otherwise(0.0).alias("factor"),
+                F.abs(F.col("target") - F.col("now")).alias("moved"),
+            )
+            tables = tables | {c: write_snapshot(stepped, name="factors")}
+            moved = max(moved, tables[c].agg(F.sum("moved")).first()[0])
+        if moved <= tolerance:
+            break
+    return tables
+
+
+def _share_out_table(total: float, table: DataFrame) -> DataFrame:
+    """``share_out`` for a table of values with their ``target`` and what is ``available``."""
+    level, n_short = total, 0
+    while True:
+        short = F.col("available") < F.lit(level * (1 - 1e-12)) * F.col("target")
+        found = table.agg(
+            F.count_if(short).alias("n"), F.sum(F.when(short, F.col("available")).otherwise(0.0)).alias("whole"),
+            F.sum(F.when(short, 0.0).otherwise(F.col("target"))).alias("rest"),
+        ).first()
+        if found.n <= n_short:
+            return table.withColumn("target", F.when(short, F.col("available")).otherwise(F.col("target") * level))
+        level, n_short = (total - found.whole) / (found.rest or 1), found.n
+
+
+def factors_as_tables(
+    cells: DataFrame, rules: Mapping[str, Mapping[str, float] | float], scarce: float = SCARCE
+) -> list[DataFrame]:
+    """What ``factors_in_memory`` gives, for any number of cells: sums and factors stay in Spark tables."""
+    total = cells.agg(F.sum("n")).first()[0]
+    cells = cells.withColumn("weight", F.col("n") / F.lit(total))
+    tables = {}
+    for c, rule in rules.items():
+        values = cells.groupBy(f"_{c}").agg(F.sum("weight").alias("natural"))
+        if isinstance(rule, Mapping):
+            named = cells.sparkSession.createDataFrame([(v, float(x)) for v, x in rule.items()], f"_{c} string, wanted double")
+            values = values.join(F.broadcast(named), f"_{c}", "left").fillna(0.0, "wanted")
+        else:
+            values = values.withColumn("wanted", F.pow("natural", F.lit(float(rule))))
+        values = write_snapshot(values, name="values")
+        target = F.col("wanted") / F.lit(values.agg(F.sum("wanted")).first()[0] or 1.0)
+        tables[c] = values.select(f"_{c}", target.alias("target"), F.when(target > 0, 1.0).otherwise(0.0).alias("factor"))
+
+    open_cells = _with_rates(cells, tables, 1.0)
+    available = {
+        c: write_snapshot(
+            table.join(open_cells.groupBy(f"_{c}").agg(F.sum(F.col("weight") * F.col("rate")).alias("available")), f"_{c}"),
+            name="available",
+        )
+        for c, table in tables.items()
+    }
+    rated = _with_rates(cells, _rake_tables(cells, tables), float("inf"))
+    # Cells whose rates differ by less than 1 % are looked at together.
+    levels = rated.groupBy(F.ceil(F.log(F.greatest("rate", F.lit(1e-300))) * 100)).agg(F.max("rate").alias("rate"), F.sum("weight").alias("weight")).collect()
+    highest = common_rate(np.array([r.rate for r in levels]), np.array([r.weight for r in levels]), scarce)
+    for c, rule in rules.items():
+        if isinstance(rule, Mapping):
+            scarcest = available[c].filter("available > 0").agg(F.max(F.col("target") / F.col("available"))).first()[0]
+            highest = max(highest, scarcest or 0.0)
+    kept = rated.agg(F.sum(F.col("weight") * F.least(F.col("rate") / F.lit(float(highest or 1)), F.lit(1.0)))).first()[0]
+    opened = {c: _share_out_table(kept, table).drop("available") for c, table in available.items()}
+    return [t.select(f"_{c}", F.col("factor").alias(f"{c}_factor")) for c, t in _rake_tables(cells, opened, 1.0).items()]
+
+
 def keep_probabilities(
     docs: DataFrame,
     tokens: Column,
@@ -119,35 +227,10 @@ def keep_probabilities(
     counted = F.greatest(tokens, F.lit(1)).cast("long").alias("n_tokens")
     rows = write_snapshot(docs.select(docs[id_column], *[value(c) for c in names], counted), name="token-counts")
     cells = write_snapshot(rows.groupBy(*[f"_{c}" for c in names]).agg(F.sum("n_tokens").alias("n")), name="cells")
-    total = cells.agg(F.sum("n")).first()[0] or 1
-
-    numbers, shares = [], []
-    for c in names:
-        common = {
-            r[0]: r.n / total for r in
-            cells.groupBy(f"_{c}").agg(F.sum("n").alias("n")).filter(F.col("n") >= LEAST_SHARE * total).collect()
-        }
-        common[REST] = max(0.0, 1 - sum(common.values()))
-        numbers.append({v: i for i, v in enumerate(sorted(common))})
-        rule = targets[c]
-        wanted = [rule.get(v, 0.0) if isinstance(rule, Mapping) else common[v] ** rule if common[v] > 1e-12 else 0.0 for v in sorted(common)]
-        shares.append(np.array(wanted) / (sum(wanted) or 1))
-
-    spark = docs.sparkSession
-    coded = cells
-    for c, number in zip(names, numbers):
-        table = spark.createDataFrame(list(number.items()), f"_{c} string, {c}_no int")
-        coded = coded.join(F.broadcast(table), f"_{c}", "left").fillna(number[REST], f"{c}_no")
-    columns = [f"{c}_no" for c in names]
-    grouped = coded.groupBy(*columns).agg(F.sum("n").alias("n")).collect()
-    grid = np.array([r[:-1] for r in grouped], dtype=int).reshape(-1, len(names))
-    firm = [d for d, c in enumerate(names) if isinstance(targets[c], Mapping)]
-    factors = keep_factors(grid, np.array([r.n / total for r in grouped]), shares, firm)
-
+    in_memory = cells.count() <= MAX_CELLS_IN_MEMORY
     probability = F.lit(1.0)
-    for c, number, factor in zip(names, numbers, factors):
-        table = spark.createDataFrame([(v, float(factor[i])) for v, i in number.items()], f"_{c} string, {c}_factor double")
-        rows = rows.join(F.broadcast(table), f"_{c}", "left").fillna(float(factor[number[REST]]), f"{c}_factor")
+    for c, factors in zip(names, (factors_in_memory if in_memory else factors_as_tables)(cells, targets)):
+        rows = rows.join(factors, f"_{c}")
         probability = probability * F.col(f"{c}_factor")
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), id_column), 64 - HASH_BITS) / F.lit(float(2**HASH_BITS))
     return rows.select(

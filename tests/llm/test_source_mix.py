@@ -1,7 +1,17 @@
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from oplabel.llm.source_mix import cell_rates, keep_factors, keep_probabilities, n_words, rake, with_topic
+from oplabel.llm.source_mix import (
+    cell_rates,
+    factors_as_tables,
+    factors_in_memory,
+    keep_factors,
+    keep_probabilities,
+    n_words,
+    rake,
+    with_topic,
+)
 
 
 def test_raked_weights_meet_every_marginal():
@@ -57,6 +67,34 @@ def test_scarce_cells_are_kept_whole_and_the_others_meet_the_open_shares():
     assert np.allclose(np.bincount(cells[:, 0], firm) / firm.sum(), targets[0], rtol=1e-3)
 
 
+def test_each_of_many_small_sources_has_its_own_share(spark):
+    docs = spark.range(10_000).select(
+        F.col("id").alias("doc_id"), F.lit("a b c").alias("text"),
+        F.when(F.col("id") < 4000, "big").otherwise(F.concat(F.lit("s"), F.col("id") % 2000)).alias("source"),
+    )
+    got = keep_probabilities(docs, n_words(docs), {"source": 0.7})
+    small = got.agg(F.sum(F.when(F.col("source") != "big", F.col("probability"))) / F.sum("probability")).first()[0]
+    assert abs(small - 2000 * 0.0003**0.7 / (2000 * 0.0003**0.7 + 0.4**0.7)) < 1e-6
+    named = keep_probabilities(docs, n_words(docs), {"source": {"big": 0.5, "s7": 0.5}}).groupBy("source")
+    kept = {r.source: r.p for r in named.agg(F.sum("probability").alias("p")).filter("p > 0").collect()}
+    assert kept.keys() == {"big", "s7"} and abs(kept["big"] - 3) < 1e-6 and abs(kept["s7"] - 3) < 1e-6
+
+
+@pytest.mark.parametrize("rules", [{"source": 0.7, "lang": 0.8}, {"source": 0.7, "lang": {"en": 0.7, "de": 0.3}}])
+def test_tables_give_the_factors_found_in_memory(spark, rules):
+    cells = spark.createDataFrame(
+        [("a", "en", 5000), ("a", "de", 900), ("b", "en", 2000), ("b", "de", 1500), ("stray", "en", 3), ("b", "fr", 20)],
+        "_source string, _lang string, n long",
+    )
+    rates = []
+    for way in (factors_in_memory, factors_as_tables):
+        rated = cells
+        for c, factors in zip(rules, way(cells, rules)):
+            rated = rated.join(factors, f"_{c}")
+        rates.append({(r._source, r._lang): min(1.0, r.source_factor * r.lang_factor) for r in rated.collect()})
+    assert len(rates[1]) == 6 and all(abs(rates[0][cell] - rate) < 0.005 for cell, rate in rates[1].items()), rates
+
+
 def test_odd_rows_have_a_probability(make_documents, odd_rows):
     docs = with_topic(make_documents(odd_rows))
     got = keep_probabilities(docs, n_words(docs)).collect()
