@@ -50,8 +50,12 @@ UNKNOWN = 0.5
 _WORD_BYTES = bytes(
     b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256)
 )
-_TAG_AT = re.compile(r"spdx[^0-9a-z\x80-\U0010ffff]+license[^0-9a-z\x80-\U0010ffff]+identifier[\x20\t]*:?([^\r\n]*)", re.ASCII | re.IGNORECASE)
+_TAG_AT = re.compile(r"spdx[^0-9a-z\x80-\U0010ffff]+license[^0-9a-z\x80-\U0010ffff]+identifier[\x20\t]*(:?)", re.ASCII | re.IGNORECASE)
 _TOKEN = re.compile(r"[()]|[A-Za-z0-9.+:-]+")
+#: Tokens behind a tag, besides line ends and markup.
+_TAGGED = re.compile(rf"[\r\n]|</?[A-Za-z][^<>\r\n]*>|{_TOKEN.pattern}")
+#: What is an identifier even amid prose: short capitals (ISC) or letters with digits (AFL-3.0).
+_SURE_IDENTIFIER = re.compile(r"[A-Z]{2,5}|LicenseRef-.+|(?=.*[0-9])(?=.*[A-Za-z]).+")
 _OPERATORS = {"or": 1, "and": 2, "with": 3}
 
 
@@ -115,6 +119,39 @@ def parse_expression(expression: str) -> Terms | None:
     return values[0]
 
 
+def tagged_expression(text: str, start: int, colon: bool) -> Terms | None:
+    """Evaluate the longest licence expression right behind a tag; None if there is none.
+
+    Comment ends and prose may follow it on the same line.  There, a word counts as a licence only if the tag's colon
+    or an operator in capitals announces it, or if it looks like an identifier: ``MIT and more`` names one licence.
+    """
+    tokens: list[str] = []
+    n_valid, depth, operand_next, announced, sure = 0, 0, True, colon, True
+    for found in _TAGGED.finditer(text, start):
+        if found[0] in "\r\n":
+            break
+        token = found[0].rstrip(".:-")
+        if found[0][0] == "<" or not (token or tokens):
+            continue
+        word = token.lower()
+        if not token or operand_next != (word not in _OPERATORS and token != ")") or token == ")" and not depth:
+            return parse_expression(" ".join(tokens[:n_valid]))
+        tokens.append(token)
+        if token in "()":
+            depth += 1 if token == "(" else -1
+        elif word in _OPERATORS:
+            operand_next, announced = True, token.isupper()
+        else:
+            operand_next = False
+            sure = sure and (announced or licence_label(token) in FREEDOM or bool(_SURE_IDENTIFIER.fullmatch(token)))
+        if sure and not operand_next and not depth:
+            n_valid = len(tokens)
+        if token != found[0]:
+            return parse_expression(" ".join(tokens[:n_valid]))
+    # Nothing else stands on the line, so every word of it belongs to the expression.
+    return parse_expression(" ".join(tokens)) or parse_expression(" ".join(tokens[:n_valid]))
+
+
 @functools.cache
 def _automaton() -> ahocorasick.Automaton:
     automaton = ahocorasick.Automaton()
@@ -152,7 +189,7 @@ def scan_licences(text: str) -> Scan:
     terms = [Terms(frozenset([label]), FREEDOM[label]) for label in {*base_labels, *notices}]
     if TAG in ends:
         # An expression may hold the phrases' words too, but never offers a choice between notices elsewhere.
-        terms += [found for m in _TAG_AT.finditer(text) if (found := parse_expression(m[1]))]
+        terms += [found for m in _TAG_AT.finditer(text) if (found := tagged_expression(text, m.end(), bool(m[1])))]
     labels = base_labels.union(*(found.labels for found in terms))
     score = min((found.freedom for found in terms), default=UNKNOWN)
     first, last = (word_at(min(starts)), word_at(max(starts))) if starts else (None, None)

@@ -34,6 +34,18 @@ def test_expressions_follow_precedence():
         assert parse_expression(malformed) is None, malformed
 
 
+def test_a_tag_counts_whatever_follows_its_expression():
+    for behind, labels in {
+        ": MIT -->": ["mit"], ": MIT-->": ["mit"], ": MIT (see LICENSE)": ["mit"], ": Zlib */ int x;": ["zlib"],
+        ": (MIT OR GPL-2.0+) and more text follows": ["gpl", "mit"], ": MIT. Or ask us": ["mit"], ": MIT OR": ["mit"],
+        ": GPL-2.0 WITH Classpath-exception-2.0 AND ISC # x y": ["gpl", "isc"], ":</b> MIT<br>Copyright": ["mit"],
+        ": mit or zlib": ["mit", "zlib"], ": MIT and so on": ["mit"], " MIT is used here": ["mit"], " tags are short": [],
+        ": MIT */ a(); /* SPDX-License-Identifier: Apache-2.0 */ b();": ["apache", "mit"], ": (MIT": [], ":\nMIT": [],
+    }.items():
+        assert scan_licences(f"<!-- SPDX-License-Identifier{behind}").labels == labels, behind
+    assert scan_licences("SPDX-License-Identifier: GPL-2.0 OR MIT -->").score == 0.95
+
+
 def test_tags_and_notices_give_labels(make_documents, odd_rows):
     rows = odd_rows + [
         (50, "// SPDX-License-Identifier: (MIT OR GPL-3.0-or-later)\nint x;"), (51, "Licensed under CC BY-NC 4.0."),
