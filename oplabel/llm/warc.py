@@ -47,25 +47,29 @@ def write_archives(
     """Write every page as a request, a response or revisit, and a metadata record.
 
     Of pages with equal payloads of at least 1000 bytes the one with the largest id is the response, and the others
-    revisit it.  A null payload is empty; a page without an id is always a response.  Files stay near 64 MB of text,
+    revisit it.  A null payload is empty; a page without an id is always a response.  Repeated rows are captures of their
+    own.  Files stay near 64 MB of text,
     so that a reader can hold one in memory.
     """
     payload = F.coalesce(pages[payload_column].cast("string"), F.lit(""))
-    rows = pages.select(
+    # Written once, so that every record of a row and all references to it carry the same number.
+    rows = write_snapshot(pages.select(
         pages[id_column].cast("string").alias("id"), pages[id_column].alias("key"), payload.alias("payload"),
         F.regexp_replace(pages[url_column], r"[\r\n]+", "%0A").alias("url"),
-    ).withColumns({"digest": F.sha1(F.col("payload").cast("binary")), "bytes": F.octet_length("payload")})
+        F.monotonically_increasing_id().alias("row"),
+    ).withColumns({"digest": F.sha1(F.col("payload").cast("binary")), "bytes": F.octet_length("payload")}), name="pages")
     shared = write_snapshot(
         rows.filter(F.col("bytes") >= MIN_SHARED_BYTES).groupBy("digest")
-        .agg(F.max("key").alias("first_key"), F.count("*").alias("n")).filter("n > 1").drop("n"),
+        .agg(F.max(F.struct("key", "row")).alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n"),
         name="shared-payloads",
     )
-    name = lambda key, kind: F.concat(
-        F.lit("<urn:capture:"), F.coalesce(key.cast("string"), F.lit("")), F.lit(":"), F.col("digest"), F.lit(f":{kind}>")
+    name = lambda key, row, kind: F.concat(
+        F.lit("<urn:capture:"), F.coalesce(F.col(key).cast("string"), F.lit("")), F.lit(":"), F.col("digest"), F.lit(":"),
+        F.col(row).cast("string"), F.lit(f":{kind}>"),
     )
-    is_revisit = F.coalesce(F.col("key") < F.col("first_key"), F.lit(False))
+    is_revisit = F.coalesce(F.col("key") < F.col("first.key"), F.lit(False))
     common = {"WARC-Target-URI": F.col("url"), "WARC-Date": F.lit(CAPTURE_DATE)}
-    capture = name(F.col("key"), "response")
+    capture = name("key", "row", "response")
     status = F.concat(
         F.lit(f"HTTP/1.1 200 OK{CRLF}Content-Type: text/html; charset=utf-8{CRLF}Content-Length: "),
         F.col("bytes").cast("string"), F.lit(CRLF * 2),
@@ -74,7 +78,7 @@ def write_archives(
         F.when(is_revisit, "revisit").otherwise("response"),
         {
             "WARC-Record-ID": capture, **common,
-            "WARC-Refers-To": F.when(is_revisit, name(F.col("first_key"), "response")),
+            "WARC-Refers-To": F.when(is_revisit, name("first.key", "first.row", "response")),
             "WARC-Profile": F.when(is_revisit, F.lit("http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")),
             "WARC-Payload-Digest": F.concat(F.lit("sha1:"), F.col("digest")),
             "Content-Type": F.lit("application/http;msgtype=response"),
@@ -83,13 +87,13 @@ def write_archives(
     )
     request = _record(
         "request",
-        {"WARC-Record-ID": name(F.col("key"), "request"), "WARC-Concurrent-To": capture, **common,
+        {"WARC-Record-ID": name("key", "row", "request"), "WARC-Concurrent-To": capture, **common,
          "Content-Type": F.lit("application/http;msgtype=request")},
         F.concat(F.lit("GET "), F.coalesce("url", F.lit("/")), F.lit(f" HTTP/1.1{CRLF * 2}")),
     )
     metadata = _record(
         "metadata",
-        {"WARC-Record-ID": name(F.col("key"), "metadata"), "WARC-Concurrent-To": capture, **common,
+        {"WARC-Record-ID": name("key", "row", "metadata"), "WARC-Concurrent-To": capture, **common,
          "Content-Type": F.lit("application/warc-fields")},
         F.concat(F.lit("payload-bytes: "), F.col("bytes").cast("string"), F.lit(CRLF)),
     )

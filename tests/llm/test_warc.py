@@ -16,7 +16,7 @@ def test_archives_read_back_exactly(spark, tmp_path):
     path = str(tmp_path / "archive")
     write_archives(spark.createDataFrame([(*r, "x", "y") for r in rows], SCHEMA), path)
     captures = read_captures(spark, path).collect()
-    assert len(captures) == len(rows) - 1
+    assert len(captures) == len(rows)
     got = {c.capture_id.split(":")[2]: c for c in captures}
     for page_id, url, html in rows:
         c, payload = got["" if page_id is None else str(page_id)], (html or "").encode()
@@ -31,6 +31,19 @@ def test_archives_read_back_exactly(spark, tmp_path):
     assert got["9"].response.target_uri is None
 
 
+def test_equal_rows_keep_captures_of_their_own(spark, tmp_path):
+    long = "w" * 2000
+    rows = [(None, "http://a/", ""), (None, "http://b/", None), (1, "http://c/", "x"), (1, "http://c/", "x"),
+            (2, "http://d/", long), (3, "http://e/", long), (3, "http://e/", long)]
+    path = str(tmp_path / "archive")
+    write_archives(spark.createDataFrame([(*r, "x", "y") for r in rows], SCHEMA), path)
+    captures = read_captures(spark, path).collect()
+    assert sorted(c.request.target_uri for c in captures) == sorted(url for _, url, _ in rows)
+    assert all(c.request and c.response and c.metadata for c in captures)
+    ids = {c.capture_id for c in captures}
+    assert [c.response.refers_to in ids for c in captures if c.response.type == "revisit"] == [True]
+
+
 def test_no_pages_give_no_captures(spark, tmp_path):
     path = str(tmp_path / "archive")
     write_archives(spark.createDataFrame([], SCHEMA), path)
