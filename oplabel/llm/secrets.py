@@ -26,27 +26,34 @@ ASSIGNMENT_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key"
 MIN_VALUE = 12
 KINDS = ("assign", "access", "hex", "random")
 
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{12,}")
 WINDOW = 20
 #: Least entropy in bits per character of a window of 20, by the classes of characters that the string draws on.
-#: Strings of letters alone are words, however long.
 MIN_ENTROPY = {"hex": 3.0, "lower+digit": 3.4, "upper+digit": 3.4, "mixed": 3.6}
-#: Random-looking strings that are no secrets: dashed uuids, dates and paths, ruled lines.
+#: Shorter strings must reach this share of the most that their length allows.
+MIN_SHARE = 0.9
+#: Random-looking strings that are no secrets: dashed uuids, dates and ruled lines, paths, and names made of words.
+#: Quantifiers give nothing back where they could, so matching takes time in proportion to the string.
 ALLOWED = re.compile(
-    r"[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}|[0-9/_=+-]+|(/?[a-z]+[0-9]{0,4}[/_=-]+)+[a-z]*[0-9]{0,4}/?"
+    r"[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}|[0-9/_=+-]+|/?([a-z]++[0-9]{0,4}+[/_=-]++)++[a-z]*+[0-9]{0,4}+/?"
+    r"|([/_=-]*+(?>[A-Z]?[a-z]{2,}+|[A-Z]{2,}+)[0-9]{0,4}+)++[/_=-]*+"
 )
 
 
 def character_class(text: str) -> str | None:
-    """The row of ``MIN_ENTROPY`` that judges a string; None for strings without both letters and digits."""
+    """The row of ``MIN_ENTROPY`` that judges a string; None for digits alone and for letters of one case, which are words."""
     digits, upper, lower = (re.search(p, text) is not None for p in ("[0-9]", "[A-Z]", "[a-z]"))
-    if not digits or not (upper or lower):
+    if digits + upper + lower < 2:
         return None
     if re.fullmatch("[0-9a-f]+|[0-9A-F]+", text):
         return "hex"
     return "mixed" if upper and lower else "upper+digit" if upper else "lower+digit"
 
 
+def least_entropy(kind: str, length: int) -> float:
+    return MIN_ENTROPY[kind] if length >= WINDOW else MIN_SHARE * math.log2(length)
+
+
 def highest_entropy(text: str, window: int = WINDOW) -> float:
     """The largest Shannon entropy of any window of the string, in bits per character.
 
@@ -87,7 +94,7 @@ def find_secrets(text: str) -> list[tuple[int, str, int]]:
         before = bisect_left(starts, m.end())
         if kind is None or ALLOWED.fullmatch(m[0]) or (before and ends[before - 1] > m.start()):
             continue
-        if highest_entropy(m[0]) >= MIN_ENTROPY[kind]:
+        if highest_entropy(m[0]) >= least_entropy(kind, len(m[0])):
             found.append((m.start(), 3, m.end()))
     return [(start, KINDS[kind], end) for start, kind, end in sorted(found)]
 
