@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oplabel.llm.texts import WHITE_SPACE, keep_rows, read_documents, text_or_empty
+from oplabel.llm.texts import WHITE_SPACE, by_id, join_counted, keep_rows, read_documents, text_or_empty
 from oplabel.sources.storage import write_snapshot
 
 BLOCK_CHARS = 8192
@@ -103,15 +103,22 @@ def find_copies(
     rows = write_snapshot(identities(docs, id_column, text_column, block_chars), name="identities")
     order = F.struct(F.col("id").isNull().alias("last"), "id", "row")
     groups = rows.groupBy("n_blocks", "name").agg(F.min(order).alias("first"), F.count("*").alias("group_size"))
-    return rows.join(groups, ["n_blocks", "name"]).select(
+    return join_counted(rows, write_snapshot(groups, name="groups"), ["n_blocks", "name"], "group_size").select(
         F.col("id").alias(id_column), F.col("first.id").alias("keep_id"), "group_size",
         (F.col("row") == F.col("first.row")).alias("kept"), "text_sha256",
     )
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """The rows without exact copies: of equal texts the row with the smallest id stays."""
-    return keep_rows(docs, find_copies(docs))
+    """The rows without exact copies: of equal texts the row with the smallest id stays.
+
+    Null ids come last, and of rows that repeat an id and a text the first one stays.
+    """
+    def judge(rows: DataFrame, number: str) -> DataFrame:
+        found = find_copies(rows.select(by_id(rows, number).alias("key"), "text"), "key")
+        return found.select(F.col("key.number").alias(number), "kept")
+
+    return keep_rows(docs, judge)
 
 
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

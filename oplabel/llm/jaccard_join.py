@@ -346,10 +346,14 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, id_column: str
     return write_snapshot(checked.groupBy("a", "b").agg(F.max("linked").alias("linked")), name="checked-pairs")
 
 
-def connected(links: DataFrame) -> DataFrame:
-    """(node, component): the smallest node that the (a, b) links lead to from each node."""
+def connected(links: DataFrame, earlier: DataFrame) -> DataFrame:
+    """(node, component): the smallest node that the (a, b) links lead to from each node.
+
+    ``earlier`` holds the components that some of the links gave, so that only new links have a way to go.
+    """
     both = write_snapshot(links.select("a", "b").union(links.select("b", "a")), name="links")
-    labels = write_snapshot(both.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("component")), name="labels")
+    least = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("least")).join(earlier, "node", "left")
+    labels = write_snapshot(least.select("node", F.least("node", "least", "component").alias("component")), name="labels")
     while True:
         near = both.join(labels.select(F.col("node").alias("b"), "component"), "b").groupBy(F.col("a").alias("node")).agg(
             F.min("component").alias("near")
@@ -407,7 +411,7 @@ def link_similar(
         new = _verified(pairs, sets, docs, id_column, text_column)
         first_round, checked = checked is None, new if checked is None else checked.unionByName(new)
         if not new.filter("linked").isEmpty():
-            components = connected(checked.filter("linked"))
+            components = connected(checked.filter("linked"), components)
         # A group whose proposals all held is settled.  Where one failed, members that it joined may still need a link.
         failed = checked.filter("not linked")
         in_group = lambda side: groups.select("group", F.col("set").alias(side))
@@ -436,9 +440,10 @@ def link_similar(
 
 
 def drop_similar(docs: DataFrame) -> DataFrame:
-    """The rows without near copies: of each group of linked documents the one with the smallest id stays."""
-    linked = link_similar(docs)
-    return keep_rows(docs, linked.select("doc_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))
+    """The rows without near copies: of each group of linked documents the first row stays, whatever the ids."""
+    return keep_rows(
+        docs, lambda rows, number: link_similar(rows, number).select(number, (F.col(number) == F.col("component_id")).alias("kept"))
+    )
 
 
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

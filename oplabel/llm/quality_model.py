@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -155,9 +156,14 @@ def train_on(
                 columns = [pa.array(values, field.type) for values, field in zip(zip(*found), list(arrow)[2:])]
                 yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), *columns], schema=arrow)
 
-    table = texts.select("_id", "_label", "_text").mapInArrow(run, schema).toArrow().sort_by("_id")
-    columns = [table.column(c) for c in ("buckets", "counts", "_label")]
-    return train([(b.values.to_numpy(), c.values.to_numpy(), y.as_py()) for b, c, y in zip(*columns)])
+    table = texts.select("_id", "_label", "_text").mapInArrow(run, schema).toArrow()
+    buckets, counts, found_labels = (table.column(c) for c in ("buckets", "counts", "_label"))
+    order = pc.sort_indices(table.column("_id")).to_pylist()
+    model = train([(buckets[i].values.to_numpy(), counts[i].values.to_numpy(), found_labels[i].as_py()) for i in order])
+    # The examples are of no more use, and the process lives on.
+    del table, buckets, counts, found_labels
+    pa.default_memory_pool().release_unused()
+    return model
 
 
 def score_texts(docs: DataFrame, model: np.ndarray, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -186,8 +192,12 @@ def classify(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text
 
 
 def drop_poor(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows that the classifier predicts to be of good quality."""
-    return keep_rows(docs, classify(docs, labels).select("doc_id", (F.col("predicted") == 1).alias("kept")))
+    """The rows that the classifier predicts to be of good quality.
+
+    Each row is judged by its own text, whatever its id.
+    """
+    model = train_on(docs, labels)
+    return keep_rows(docs, lambda rows, number: score_texts(rows, model, number).select(number, (F.col("score") >= THRESHOLD).alias("kept")))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,12 +17,14 @@ from oplabel.sources.storage import write_snapshot
 
 #: How far natural shares are evened out: a share s becomes s ** exponent, scaled to sum to one.
 EXPONENTS = {"source": 0.7, "lang": 0.8, "topic": 1.0}
-#: More kinds of text than this are raked as Spark tables, fewer in memory.
+#: More kinds of text than this are raked as Spark tables, fewer in memory.  Both take the same steps and stop alike.
 MAX_CELLS_IN_MEMORY = 100_000
 #: The scarcest texts, up to this share of the tokens, are kept whole and do not hold down the rate of all others.
 SCARCE = 0.01
 #: Bounds of a factor.  Shares that contradict each other would drive factors apart for ever.
 FACTOR_RANGE = (1e-30, 1e30)
+#: Raking ends after this many rounds, or once no step moves more than the tolerance, as a share of the mixture.
+ROUNDS, TOLERANCE = 100, 1e-9
 HASH_BITS = 53
 
 
@@ -44,31 +46,33 @@ def cell_rates(cells: np.ndarray, factors: list[np.ndarray], cap: float = np.inf
     return np.minimum(cap, np.prod([f[cells[:, k]] for k, f in enumerate(factors)], axis=0))
 
 
-def rake(
-    cells: np.ndarray, weights: np.ndarray, targets: list[np.ndarray], rounds: int = 1000, tolerance: float = 1e-9,
-    cap: float = np.inf,
-) -> list[np.ndarray]:
+def rake(cells: np.ndarray, weights: np.ndarray, targets: list[np.ndarray], cap: float = np.inf) -> list[np.ndarray]:
     """One factor per value of each dimension, so that the weighted cells sum to the target shares.
 
-    ``cells`` holds each cell's value number per dimension.  Every step scales one dimension to its targets; the steps
-    repeat until none changes a factor by more than the tolerance.  No cell is scaled by more than ``cap``.
+    ``cells`` holds each cell's value number per dimension.  Every step scales one dimension to its targets.  No cell is
+    scaled by more than ``cap``.
     """
-    factors = [np.ones(len(target)) for target in targets]
-    for _ in range(rounds):
-        change = 0.0
+    factors = [(target > 0).astype(float) for target in targets]
+    for _ in range(ROUNDS):
+        moved = 0.0
         for d, target in enumerate(targets):
             now = np.bincount(cells[:, d], weights * cell_rates(cells, factors, cap), minlength=len(target))
             step = np.divide(target, now, out=np.ones_like(target), where=now > 0)
-            factors[d] = np.where(target > 0, np.clip(factors[d] * step, *FACTOR_RANGE), factors[d] * step)
-            change = max(change, np.abs(step - 1).max(initial=0.0))
-        if change <= tolerance:
+            factors[d] = np.where(target > 0, np.clip(factors[d] * step, *FACTOR_RANGE), 0.0)
+            moved = max(moved, np.abs(target - now).sum())
+        if moved <= TOLERANCE:
             break
     return factors
 
 
-def common_rate(rates: np.ndarray, weights: np.ndarray, scarce: float) -> float:
-    """The highest rate of all cells but the scarcest, which hold up to the ``scarce`` share of the tokens."""
-    falling = np.argsort(-rates)
+def rate_level(rate: Column) -> Column:
+    """Rates that differ by less than 1 % are looked at together."""
+    return F.ceil(F.log(F.greatest(rate, F.lit(1e-300))) * 100)
+
+
+def common_rate(levels: np.ndarray, rates: np.ndarray, weights: np.ndarray, scarce: float) -> float:
+    """The highest rate of all levels but the scarcest, which hold up to the ``scarce`` share of the tokens."""
+    falling = np.argsort(-levels)
     return rates[falling][np.cumsum(weights[falling]) > scarce * weights.sum()][0]
 
 
@@ -94,12 +98,13 @@ def keep_factors(
     rates = cell_rates(cells, factors)
     if not rates.any():
         return factors
-    highest = common_rate(rates, weights, scarce)
+    levels, level = np.unique(np.ceil(np.log(np.maximum(rates, 1e-300)) * 100), return_inverse=True)
+    tops = np.zeros(len(levels))
+    np.maximum.at(tops, level, rates)
+    highest = common_rate(levels, tops, np.bincount(level, weights), scarce)
     available = [np.bincount(cells[:, d], weights * (rates > 0), minlength=len(t)) for d, t in enumerate(targets)]
     for d in firm:
         highest = max(highest, np.divide(targets[d], available[d], out=np.zeros(len(targets[d])), where=available[d] > 0).max())
-    if rates.max() <= highest:
-        return [factors[0] / highest, *factors[1:]]
     total = (weights * np.minimum(1, rates / highest)).sum()
     return rake(cells, weights, [share_out(total, t, a) for t, a in zip(targets, available)], cap=1.0)
 
@@ -131,14 +136,11 @@ def _with_rates(cells: DataFrame, tables: Mapping[str, DataFrame], cap: float) -
     return cells.withColumn("rate", F.least(rate, F.lit(cap)))
 
 
-def _rake_tables(
-    cells: DataFrame, tables: dict[str, DataFrame], cap: float = float("inf"), rounds: int = 100, tolerance: float = 1e-5
-) -> dict[str, DataFrame]:
-    """``rake`` for tables of values with their ``target`` and ``factor``.
-
-    The steps repeat until none moves more than the tolerance, as a share of the mixture.
-    """
-    for _ in range(rounds):
+def _rake_tables(cells: DataFrame, tables: dict[str, DataFrame], cap: float = float("inf")) -> dict[str, DataFrame]:
+    """``rake`` for tables of values with their ``target``; returns them with their ``factor``."""
+    whole = F.when(F.col("target") > 0, 1.0).otherwise(0.0)
+    tables = {c: table.select(f"_{c}", "target", whole.alias("factor")) for c, table in tables.items()}
+    for _ in range(ROUNDS):
         moved = 0.0
         for c in tables:
             now = _with_rates(cells, tables, cap).groupBy(f"_{c}").agg(F.sum(F.col("weight") * F.col("rate")).alias("now"))
@@ -150,7 +152,7 @@ def _rake_tables(
             )
             tables = tables | {c: write_snapshot(stepped, name="factors")}
             moved = max(moved, tables[c].agg(F.sum("moved")).first()[0])
-        if moved <= tolerance:
+        if moved <= TOLERANCE:
             break
     return tables
 
@@ -196,9 +198,9 @@ def factors_as_tables(
         for c, table in tables.items()
     }
     rated = _with_rates(cells, _rake_tables(cells, tables), float("inf"))
-    # Cells whose rates differ by less than 1 % are looked at together.
-    levels = rated.groupBy(F.ceil(F.log(F.greatest("rate", F.lit(1e-300))) * 100)).agg(F.max("rate").alias("rate"), F.sum("weight").alias("weight")).collect()
-    highest = common_rate(np.array([r.rate for r in levels]), np.array([r.weight for r in levels]), scarce)
+    by_level = rated.groupBy(rate_level(F.col("rate")).alias("level"))
+    levels = by_level.agg(F.max("rate").alias("rate"), F.sum("weight").alias("weight")).collect()
+    highest = common_rate(*[np.array([r[c] for r in levels], float) for c in ("level", "rate", "weight")], scarce)
     for c, rule in rules.items():
         if isinstance(rule, Mapping):
             scarcest = available[c].filter("available > 0").agg(F.max(F.col("target") / F.col("available"))).first()[0]
@@ -214,29 +216,31 @@ def keep_probabilities(
     targets: Mapping[str, Mapping[str, float] | float] = EXPONENTS,
     id_column: str = "doc_id",
     seed: int = 17,
+    draw_column: str | None = None,
 ) -> DataFrame:
     """Each row's number of tokens, its probability to be kept, and whether it is ``sampled``.
 
     ``targets`` names the columns to balance.  A mapping gives the share of each value, and values it leaves out split
     nothing; a number evens out the natural shares by that exponent.  Probabilities are as large as the shares allow.
     Under an exponent, values too scarce for their share are kept whole and the others share the rest.  Null is a value like any other.  A row's draw depends only on its
-    id and the seed, so repeated ids share their fate.  Empty texts count as one token; an empty table gives no rows.
+    id (or its ``draw_column``) and the seed, so repeated ids share their draw.  Empty texts count as one token; an empty table gives no rows.
     """
     names = list(targets)
     value = lambda c: F.coalesce(docs[c].cast("string"), F.lit("\0null")).alias(f"_{c}")
     counted = F.greatest(tokens, F.lit(1)).cast("long").alias("n_tokens")
-    rows = write_snapshot(docs.select(docs[id_column], *[value(c) for c in names], counted), name="token-counts")
+    drawn = F.shiftrightunsigned(F.xxhash64(F.lit(seed), docs[draw_column or id_column]), 64 - HASH_BITS) / F.lit(float(2**HASH_BITS))
+    rows = write_snapshot(docs.select(docs[id_column], drawn.alias("_draw"), *[value(c) for c in names], counted), name="token-counts")
     cells = write_snapshot(rows.groupBy(*[f"_{c}" for c in names]).agg(F.sum("n_tokens").alias("n")), name="cells")
     in_memory = cells.count() <= MAX_CELLS_IN_MEMORY
     probability = F.lit(1.0)
     for c, factors in zip(names, (factors_in_memory if in_memory else factors_as_tables)(cells, targets)):
         rows = rows.join(factors, f"_{c}")
         probability = probability * F.col(f"{c}_factor")
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), id_column), 64 - HASH_BITS) / F.lit(float(2**HASH_BITS))
+    probability = F.least(probability, F.lit(1.0))
     return rows.select(
         id_column, *[F.when(F.col(f"_{c}") != "\0null", F.col(f"_{c}")).alias(c) for c in names], "n_tokens",
-        F.least(probability, F.lit(1.0)).alias("probability"),
-    ).withColumn("sampled", draw < F.col("probability"))
+        probability.alias("probability"), (F.col("_draw") < probability).alias("sampled"),
+    )
 
 
 def with_topic(docs: DataFrame) -> DataFrame:
@@ -249,9 +253,16 @@ def n_words(docs: DataFrame) -> Column:
 
 
 def sample_mix(docs: DataFrame) -> DataFrame:
-    """The rows that a draw by their probabilities takes into the mixture."""
-    topical = with_topic(docs)
-    return keep_rows(docs, keep_probabilities(topical, n_words(topical)).select("doc_id", F.col("sampled").alias("kept")))
+    """The rows that a draw by their probabilities takes into the mixture.
+
+    The draw comes from the id.  Rows that repeat one share the draw, but each has the probability of its own kind.
+    """
+    def judge(rows: DataFrame, number: str) -> DataFrame:
+        topical = with_topic(rows)
+        found = keep_probabilities(topical, n_words(topical), id_column=number, draw_column="doc_id")
+        return found.select(number, F.col("sampled").alias("kept"))
+
+    return keep_rows(docs, judge)
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

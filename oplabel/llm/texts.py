@@ -14,6 +14,9 @@ from oplabel.sources.storage import write_snapshot
 from oplabel.sources.tables import table_path
 
 ROWS_AT_ONCE = 256
+#: Keys that a join may broadcast, and the rows that a key must have to be among them.
+MOST_BROADCAST = 50_000
+LEAST_FREQUENT = 500
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
 
@@ -50,18 +53,34 @@ def map_texts(
     return source.mapInArrow(run, schema)
 
 
-def keep_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The whole rows of ``docs`` whose ``doc_id`` has a ``kept`` verdict.
+def keep_rows(docs: DataFrame, judge: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """The whole rows of ``docs`` that ``judge`` keeps.
 
-    Ids are unique in a sound corpus.  Of rows that repeat both id and text, one stays.
+    ``judge`` gets the rows with a number each, and the name of the column that holds it; it returns that column and
+    ``kept``.  The numbers are written first, so every row has a verdict of its own, whether its id is null, repeated
+    or unique.
     """
-    odd = write_snapshot(
-        verdicts.groupBy(F.col("doc_id").alias("id")).agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n"))
-        .filter("not kept or n > 1"), name="verdicts",
-    )
-    same_id = docs["doc_id"].eqNullSafe(F.col("id"))
-    repeated = odd.filter("kept and n > 1").select("id")
-    if repeated.isEmpty():
-        return docs.join(odd.select("id"), same_id, "left_anti")
-    once = docs.join(repeated, same_id, "left_semi").dropDuplicates(["doc_id", "text"])
-    return docs.join(odd.select("id"), same_id, "left_anti").unionByName(once)
+    number = "row_number"
+    while number in map(str.lower, docs.columns):
+        number += "_"
+    rows = write_snapshot(docs.withColumn(number, F.monotonically_increasing_id()), name="numbered")
+    dropped = judge(rows, number).filter("not kept").select(number)
+    return rows.join(dropped, number, "left_anti").select(*docs.columns)
+
+
+def by_id(docs: DataFrame, number: str, id_column: str = "doc_id") -> Column:
+    """A key that is unique for every row and sorts by id, null last."""
+    return F.struct(docs[id_column].isNull().alias("no_id"), docs[id_column].alias("id"), docs[number].alias("number"))
+
+
+def join_counted(rows: DataFrame, table: DataFrame, on: list[str], n: str) -> DataFrame:
+    """Inner join with a table that has one row per key and in ``n`` how many of ``rows`` hold it.
+
+    Keys that hold more than a ``MOST_BROADCAST``-th of the rows are broadcast, which are at most that many.  The others
+    are shuffled, so no task gets all rows of a frequent key.
+    """
+    total = table.agg(F.sum(n)).first()[0] or 0
+    often = F.col(n) > max(LEAST_FREQUENT, total // MOST_BROADCAST)
+    frequent = F.broadcast(table.filter(often))
+    others = rows.join(F.broadcast(table.filter(often).select(*on)), on, "left_anti").join(table.filter(~often), on)
+    return rows.join(frequent, on).unionByName(others)

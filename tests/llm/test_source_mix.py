@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from oplabel.llm import source_mix
 from oplabel.llm.source_mix import (
     cell_rates,
     factors_as_tables,
@@ -92,7 +93,20 @@ def test_tables_give_the_factors_found_in_memory(spark, rules):
         for c, factors in zip(rules, way(cells, rules)):
             rated = rated.join(factors, f"_{c}")
         rates.append({(r._source, r._lang): min(1.0, r.source_factor * r.lang_factor) for r in rated.collect()})
-    assert len(rates[1]) == 6 and all(abs(rates[0][cell] - rate) < 0.005 for cell, rate in rates[1].items()), rates
+    assert len(rates[1]) == 6 and all(abs(rates[0][cell] - rate) < 1e-9 for cell, rate in rates[1].items()), rates
+
+
+def test_probabilities_are_the_same_on_both_sides_of_the_memory_limit(spark, monkeypatch):
+    docs = spark.range(3000).select(
+        F.col("id").alias("doc_id"), F.lit("a b c").alias("text"), F.concat(F.lit("s"), F.floor(F.sqrt("id"))).alias("source"),
+        F.when(F.col("id") % 11 < 7, "en").otherwise("de").alias("lang"),
+    )
+    found = []
+    for limit in (1000, 1):
+        monkeypatch.setattr(source_mix, "MAX_CELLS_IN_MEMORY", limit)
+        got = keep_probabilities(docs, n_words(docs), {"source": 0.7, "lang": 0.8}).collect()
+        found.append({r.doc_id: (r.probability, r.sampled) for r in got})
+    assert all(abs(found[0][i][0] - p) < 1e-9 and found[0][i][1] == sampled for i, (p, sampled) in found[1].items())
 
 
 def test_odd_rows_have_a_probability(make_documents, odd_rows):
