@@ -10,32 +10,40 @@ from pyspark.sql import DataFrame, SparkSession
 
 from oplabel.llm.exact_dedup import drop_copies
 from oplabel.llm.jaccard_join import drop_similar
-from oplabel.llm.packing import pack
+from oplabel.llm.packing import Capacity, pack
 from oplabel.llm.quality_model import drop_poor
 from oplabel.llm.source_mix import sample_mix
 from oplabel.llm.texts import read_documents
 from oplabel.sources.storage import write_snapshot
 from oplabel.sources.tables import table_path
 
+#: A training sequence holds at most 16 documents, and attends to at most three quarters of what one full piece would.
+SEQUENCE = Capacity(tokens=2048, documents=16, attention=2048**2 * 3 // 4)
+
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Drop the rows that a classifier trained on the ``labels`` table finds poor; each row is judged by its text."""
     return drop_poor(docs, spark.read.parquet(table_path(tables_dir, "labels")))
 
 
 def keep_one_of_equal_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Keep one row of each group of equal texts, the one with the smallest id; null ids come last."""
     return drop_copies(docs)
 
 
 def keep_one_of_similar_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Keep the first row of each group of linked near copies.  Empty texts are linked with nothing and stay."""
     return drop_similar(docs)
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Sample rows so that sources, languages and forms of text get evened-out shares.  Null is a value of its own."""
     return sample_mix(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    return pack(docs)
+    """Pack every row's tokens into training sequences."""
+    return pack(docs, capacity=SEQUENCE)
 
 
 STAGES = [
