@@ -112,11 +112,11 @@ def find_copies(
 def drop_copies(docs: DataFrame) -> DataFrame:
     """The rows without exact copies: of equal texts the row with the smallest id stays.
 
-    Null ids come last, and of rows that repeat an id and a text the first one stays.
+    Null ids come last, and of rows that repeat an id and a text one stays.
     """
-    def judge(rows: DataFrame, number: str) -> DataFrame:
-        found = find_copies(rows.select(by_id(rows, number).alias("key"), "text"), "key")
-        return found.select(F.col("key.number").alias(number), "kept")
+    def judge(rows: DataFrame, place: str) -> DataFrame:
+        found = find_copies(rows.select(by_id(rows, place).alias("key"), "text"), "key")
+        return found.select(F.col("key.place").alias(place), "kept")
 
     return keep_rows(docs, judge)
 

@@ -440,9 +440,9 @@ def link_similar(
 
 
 def drop_similar(docs: DataFrame) -> DataFrame:
-    """The rows without near copies: of each group of linked documents the first row stays, whatever the ids."""
+    """The rows without near copies: of each group of linked documents one row stays, whatever the ids."""
     return keep_rows(
-        docs, lambda rows, number: link_similar(rows, number).select(number, (F.col(number) == F.col("component_id")).alias("kept"))
+        docs, lambda rows, place: link_similar(rows, place).select(place, (F.col(place) == F.col("component_id")).alias("kept"))
     )
 
 

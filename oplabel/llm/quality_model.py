@@ -197,7 +197,7 @@ def drop_poor(docs: DataFrame, labels: DataFrame) -> DataFrame:
     Each row is judged by its own text, whatever its id.
     """
     model = train_on(docs, labels)
-    return keep_rows(docs, lambda rows, number: score_texts(rows, model, number).select(number, (F.col("score") >= THRESHOLD).alias("kept")))
+    return keep_rows(docs, lambda rows, place: score_texts(rows, model, place).select(place, (F.col("score") >= THRESHOLD).alias("kept")))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

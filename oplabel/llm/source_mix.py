@@ -257,10 +257,10 @@ def sample_mix(docs: DataFrame) -> DataFrame:
 
     The draw comes from the id.  Rows that repeat one share the draw, but each has the probability of its own kind.
     """
-    def judge(rows: DataFrame, number: str) -> DataFrame:
+    def judge(rows: DataFrame, place: str) -> DataFrame:
         topical = with_topic(rows)
-        found = keep_probabilities(topical, n_words(topical), id_column=number, draw_column="doc_id")
-        return found.select(number, F.col("sampled").alias("kept"))
+        found = keep_probabilities(topical, n_words(topical), id_column=place, draw_column="doc_id")
+        return found.select(place, F.col("sampled").alias("kept"))
 
     return keep_rows(docs, judge)
 

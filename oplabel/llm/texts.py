@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,21 +57,26 @@ def map_texts(
 def keep_rows(docs: DataFrame, judge: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """The whole rows of ``docs`` that ``judge`` keeps.
 
-    ``judge`` gets the rows with a number each, and the name of the column that holds it; it returns that column and
-    ``kept``.  The numbers are written first, so every row has a verdict of its own, whether its id is null, repeated
-    or unique.
+    ``judge`` gets the rows and the name of a column that tells them apart; it returns that column and ``kept``.  So
+    every row has a verdict of its own, whether its id is null, repeated or unique.  Rows are known by their place in
+    the files of a table; what doesn't come from a table row by row is written as one first.
     """
-    number = "row_number"
-    while number in map(str.lower, docs.columns):
-        number += "_"
-    rows = write_snapshot(docs.withColumn(number, F.monotonically_increasing_id()), name="numbered")
-    dropped = judge(rows, number).filter("not kept").select(number)
-    return rows.join(dropped, number, "left_anti").select(*docs.columns)
-
-
-def by_id(docs: DataFrame, number: str, id_column: str = "doc_id") -> Column:
+    try:
+        docs.select(docs.metadataColumn("_metadata"))
+    except AnalysisException:
+        docs = write_snapshot(docs, name="rows")
+    place = "row_place"
+    while place in map(str.lower, docs.columns):
+        place += "_"
+    file = docs.metadataColumn("_metadata")
+    rows = docs.withColumn(place, F.concat_ws(":", F.xxhash64(file["file_path"]).cast("string"), file["row_index"].cast("string")))
+    dropped = write_snapshot(judge(rows, place).filter("not kept").select(place), name="dropped")
+    return rows.join(dropped, place, "left_anti").select(*docs.columns)
+
+
+def by_id(docs: DataFrame, place: str, id_column: str = "doc_id") -> Column:
     """A key that is unique for every row and sorts by id, null last."""
-    return F.struct(docs[id_column].isNull().alias("no_id"), docs[id_column].alias("id"), docs[number].alias("number"))
+    return F.struct(docs[id_column].isNull().alias("no_id"), docs[id_column].alias("id"), docs[place].alias("place"))
 
 
 def join_counted(rows: DataFrame, table: DataFrame, on: list[str], n: str) -> DataFrame:
