@@ -32,7 +32,7 @@ def keep_one_of_equal_texts(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 
 def keep_one_of_similar_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the first row of each group of linked near copies.  Empty texts are linked with nothing and stay."""
+    """Keep one row of each group of linked near copies.  Empty texts are linked with nothing and stay."""
     return drop_similar(docs)
 
 
