@@ -21,6 +21,7 @@ from oplabel.operators.catalog import CatalogStats, validate_catalog
 from oplabel.operators.matching import (
     candidates_from_matches,
     is_pending,
+    key_candidates,
     match_uris,
     pending_keys,
     pending_rows,
@@ -157,6 +158,35 @@ def explain_candidates(events: DataFrame, catalog: DataFrame) -> DataFrame:
     ).select(*KEY, "method", "regexp", "id", "pattern_bytes", F.col("rank").cast("int").alias("rank"), "winner")
 
 
+def shadowed_operations(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Which longer pattern takes how many keys from each (method, regexp) of the catalog.
+
+    Every key of the log counts once, labelled or not.  A pair with ``n_won`` 0 labels nothing.  ``always_beaten`` tells
+    that the rival fits every key that the pair fits, so the pair can't win while the rival is there.
+    """
+    pair = ["method", "regexp"]
+    keys = events.select(*KEY).distinct()
+    operations = catalog.select(*pair).distinct()
+    fits = key_candidates(keys, operations.withColumn("id", F.lit(""))).select(*KEY, *pair)
+    fits = write_snapshot(fits, name="fits")
+    won = best_operation_per_key(fits.withColumn("id", F.lit(""))).select(*KEY, F.col("regexp").alias("rival"))
+    lost = fits.join(won, KEY).groupBy(*pair, "rival").agg(F.count("*").alias("n_lost"))
+    wins = lost.filter("regexp = rival").select(*pair, F.col("n_lost").alias("n_won"))
+    totals = lost.groupBy(*pair).agg(F.sum("n_lost").alias("n_keys")).join(wins, pair, "left")
+    rivals = write_snapshot(lost.filter("regexp != rival"), name="rivals")
+    # Containment: of the keys that a pair fits, those that its rival fits too, whoever wins them.
+    both = (
+        fits.join(rivals.select(*pair, "rival"), pair)
+        .join(fits.withColumnRenamed("regexp", "rival"), [*KEY, "method", "rival"], "left_semi")
+        .groupBy(*pair, "rival").agg(F.count("*").alias("n_both"))
+    )
+    ids = catalog.groupBy(*pair).agg(F.sort_array(F.collect_set("id")).alias("ids"))
+    return rivals.join(totals, pair).join(both, [*pair, "rival"]).join(ids, pair).select(
+        *pair, "rival", "ids", "n_keys", F.coalesce("n_won", F.lit(0).cast("long")).alias("n_won"), "n_lost",
+        (F.col("n_both") == F.col("n_keys")).alias("always_beaten"),
+    )
+
+
 def preview_by_request(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Distinct (audit_id, candidate id) pairs over each request's pending keys; nothing is changed."""
     c = analyse_keys(events, catalog).candidates.select(*KEY, "id").distinct()

@@ -27,6 +27,7 @@ from oplabel.operators.catalog import (
     re2_valid,
     validate_catalog,
 )
+from oplabel.operators.key_table import KeyTable
 from oplabel.operators.resolve import best_operation_per_key as _best_operation_per_key
 from oplabel.operators.resolve import sibling_labels as _sibling_labels
 from oplabel.operators.rounds import label_request_rounds_until_done as _request_rounds
@@ -42,9 +43,11 @@ from oplabel.sources.tables import (
     read_catalog_dump,
     read_event_dump,
     read_events,
+    read_stream_table,
     table_path,
 )
 from oplabel.streaming import jobs as streams
+from oplabel.streaming import running_counts
 
 log = logging.getLogger(__name__)
 
@@ -281,6 +284,10 @@ def explain_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.explain_candidates(*_inputs(spark, tables_dir))
 
 
+def shadowed_operations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.shadowed_operations(*_inputs(spark, tables_dir))
+
+
 def preview_by_request(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.preview_by_request(*_inputs(spark, tables_dir))
 
@@ -554,6 +561,13 @@ def clone_label_restore(spark: SparkSession, tables_dir: str, reports: dict | No
     return _snapshot(labelling.sync_labels(labelled, original), "relabelled-original")
 
 
+def _valid_catalog(restored: DataFrame, reports: dict | None) -> DataFrame:
+    """The operations whose patterns are valid, written as a table; the others are set aside with the reason."""
+    valid = re2_valid("regexp")
+    _report(reports, "invalid_patterns", restored.filter(~valid).withColumn("reason", F.lit("invalid pattern")))
+    return _snapshot(restored.filter(valid), "new-catalog")
+
+
 def adopt_new_catalog(spark: SparkSession, tables_dir: str, reports: dict | None = None) -> DataFrame:
     """Restore the dumped catalog, relabel the whole log with it, and count what moves between operations.
 
@@ -562,11 +576,7 @@ def adopt_new_catalog(spark: SparkSession, tables_dir: str, reports: dict | None
     """
     events, catalog = _inputs(spark, tables_dir)
     validate_catalog(catalog)  # before anything is written
-    restored = clone_catalog(spark, tables_dir, reports)
-    valid = re2_valid("regexp")
-    _report(reports, "invalid_patterns", restored.filter(~valid).withColumn("reason", F.lit("invalid pattern")))
-    new_catalog = _snapshot(restored.filter(valid), "new-catalog")
-
+    new_catalog = _valid_catalog(clone_catalog(spark, tables_dir, reports), reports)
     keys = _snapshot(events.groupBy(*KEY).agg(F.count("*").alias("n_rows")), "keys")
     unlabelled = keys.withColumn("op_id", F.lit(None).cast("string"))
     old, new = (
@@ -579,6 +589,26 @@ def adopt_new_catalog(spark: SparkSession, tables_dir: str, reports: dict | None
     return moved.groupBy("old_op_id", "new_op_id").agg(F.count("*").alias("n_keys"), F.sum("n_rows").alias("n_rows"))
 
 
+def maintain_key_labels(
+    spark: SparkSession, tables_dir: str, folder: str | None = None, reports: dict | None = None
+) -> DataFrame:
+    """Build a stored table of each key's operation from the log, add the stream's keys, then adopt the dumped catalog.
+
+    Each step tests only URIs or patterns that are new.  Returns every key with the step (1 or 2) that brought it, and
+    its operation before and after the catalog changed.
+    """
+    events, catalog = _inputs(spark, tables_dir)
+    validate_catalog(catalog)  # before anything is written
+    table = KeyTable(spark, folder or new_path(spark, "key-labels")).replace_catalog(catalog)
+    before = table.change - 1
+    table = table.add_events(events).add_events(read_stream_table(spark, tables_dir))
+    old = _snapshot(table.operations(), "old-operations")
+    table = table.replace_catalog(_valid_catalog(clone_catalog(spark, tables_dir, reports), reports))
+    return old.withColumnRenamed("op_id", "old_op_id").join(table.operations().drop("added_in"), KEY).select(
+        *KEY, (F.col("added_in") - 1 - before).alias("added_in"), "old_op_id", "op_id"
+    )
+
+
 def label_arrivals_and_export(
     spark: SparkSession, tables_dir: str, paths: streams.StreamPaths | None = None, reports: dict | None = None
 ) -> DataFrame:
@@ -652,7 +682,7 @@ def merge_stream_into_log(spark: SparkSession, tables_dir: str, paths: streams.S
 def stream_hits_per_operation(
     spark: SparkSession, tables_dir: str, paths: streams.StreamPaths | None = None
 ) -> DataFrame:
-    return streams.stream_hits_per_operation(
+    return running_counts.stream_hits_per_operation(
         spark, table_path(tables_dir, "audit_stream"), read_catalog(spark, tables_dir),
         paths or _stream_paths(spark, "stream-hits"),
     )

@@ -11,7 +11,6 @@ a new checkpoint appends to a used sink instead of taking its batches for done.
 
 * ``label_stream``          - fill missing labels with the winner of the row's key, append.
 * ``merge_stream_into_log`` - insert events whose (audit_id, stage) the log lacks, once.
-* ``stream_hits_per_operation`` - running counts of distinct events per label.
 * ``label_stream_overwrite`` - the overwrite rule on a stream: new pending rows of a key
   relabel the key's earlier rows too.
 * ``stream_label_changes`` - the audit trail of that rule: which earlier rows each batch relabels.
@@ -20,6 +19,7 @@ a new checkpoint appends to a used sink instead of taking its batches for done.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,10 +45,16 @@ class StreamPaths:
     sink: str
 
 
-def _join(base: str, name: str) -> str:
+def join_path(base: str, name: str) -> str:
     return f"{base}{'' if base.endswith('/') else '/'}{name}"
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder that a stream is to read before anything was written to it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
+
+
 def stream_source(spark: SparkSession, path: str) -> tuple[str, str | None]:
     """A file stream reads a folder: a single file becomes its folder plus a file-name filter."""
     jvm = spark.sparkContext._jvm
@@ -74,16 +80,16 @@ def read_event_stream(
 
 def _batch_complete(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(_join(path, "_SUCCESS"))
+    marker = jvm.org.apache.hadoop.fs.Path(join_path(path, "_SUCCESS"))
     return bool(marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker))
 
 
 def stream_id(spark: SparkSession, checkpoint: str) -> str:
     """The id that a stream keeps in its checkpoint from its first start on."""
-    return json.loads(spark.read.text(_join(checkpoint, "metadata")).first()[0])["id"]
+    return json.loads(spark.read.text(join_path(checkpoint, "metadata")).first()[0])["id"]
 
 
-def _write_batch(df: DataFrame, sink: str, checkpoint: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, sink: str, checkpoint: str, batch_id: int) -> None:
     """Write one micro-batch's output folder; a retry finds it complete and leaves it.
 
     Outputs depend only on the batch's rows, so a complete folder from an
@@ -91,14 +97,15 @@ def _write_batch(df: DataFrame, sink: str, checkpoint: str, batch_id: int) -> No
     failed attempt, is replaced.
     """
     own = stream_id(df.sparkSession, checkpoint)
-    path = _join(sink, f"{STREAM_DIR}{own}/{BATCH_DIR}{batch_id}")
+    path = join_path(sink, f"{STREAM_DIR}{own}/{BATCH_DIR}{batch_id}")
     if not _batch_complete(df.sparkSession, path):
         df.write.mode("overwrite").parquet(path)
 
 
-def _run(stream: DataFrame, handler, checkpoint: str) -> None:
+def run_stream(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, output_mode: str = "append") -> None:
+    """Hand everything that has arrived to ``handler``, batch by batch, and return."""
     query = (
-        stream.writeStream.foreachBatch(handler)
+        stream.writeStream.foreachBatch(handler).outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -142,9 +149,9 @@ def label_stream(
     columns = STREAM_SCHEMA.fieldNames()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(label_batch(batch, catalog, stats).select(*columns), paths.sink, paths.checkpoint, batch_id)
+        write_batch(label_batch(batch, catalog, stats).select(*columns), paths.sink, paths.checkpoint, batch_id)
 
-    _run(read_event_stream(spark, source, files_per_batch), handle, paths.checkpoint)
+    run_stream(read_event_stream(spark, source, files_per_batch), handle, paths.checkpoint)
     return read_sink(spark, paths.sink, STREAM_SCHEMA)
 
 
@@ -171,64 +178,15 @@ def merge_stream_into_log(
     def handle(batch: DataFrame, batch_id: int) -> None:
         first = first_arrivals(batch)
         known = log_keys.join(first.select(*EVENT_KEY), EVENT_KEY, "left_semi")
-        _write_batch(first.join(known, EVENT_KEY, "left_anti"), paths.sink, paths.checkpoint, batch_id)
+        write_batch(first.join(known, EVENT_KEY, "left_anti"), paths.sink, paths.checkpoint, batch_id)
 
-    _run(read_event_stream(spark, source, files_per_batch), handle, paths.checkpoint)
+    run_stream(read_event_stream(spark, source, files_per_batch), handle, paths.checkpoint)
     columns = ["seq", *EVENT_COLUMNS]
     schema = T.StructType([STREAM_SCHEMA[c] for c in columns])
     inserted = first_arrivals(read_sink(spark, paths.sink, schema)).select(*EVENT_COLUMNS)
     return log.select(*EVENT_COLUMNS).unionByName(inserted)
 
 
-def stream_hits_per_operation(
-    spark: SparkSession,
-    source: str,
-    catalog: DataFrame,
-    paths: StreamPaths,
-    files_per_batch: int | None = None,
-) -> DataFrame:
-    """Running (op_id, n_events, n_requests) over the labelled stream, redeliveries counted once.
-
-    Every row is labelled before repeats are dropped, since rows of one event can
-    carry different labels.  A batch adds only the events and requests that its
-    operations had not seen before: it keeps those, and their numbers, in two
-    tables.  The running counts are the sums of these numbers.
-    """
-    stats = validate_catalog(catalog)
-    seen_sink, counts_sink = _join(paths.sink, "events"), _join(paths.sink, "counts")
-    seen_schema = T.StructType([STREAM_SCHEMA[c] for c in ("op_id", *EVENT_KEY)])
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        own = _join(seen_sink, f"{STREAM_DIR}{stream_id(spark, paths.checkpoint)}/{BATCH_DIR}{batch_id}")
-        events = label_batch(batch, catalog, stats).select("op_id", *EVENT_KEY).distinct()
-        earlier = read_sink(spark, seen_sink, seen_schema, but=own).join(
-            events.select("audit_id").distinct(), "audit_id", "left_semi"
-        )
-        event = ["op_id", *EVENT_KEY]
-        _write_batch(_without(events, earlier, event), seen_sink, paths.checkpoint, batch_id)
-        new = spark.read.schema(seen_schema).parquet(own)
-        requests = _without(new.select("op_id", "audit_id").distinct(), earlier, ["op_id", "audit_id"])
-        counts = new.groupBy("op_id").agg(F.count("*").alias("n_events")).join(
-            requests.groupBy(F.col("op_id").alias("__op")).agg(F.count("*").alias("n_requests")),
-            F.col("op_id").eqNullSafe(F.col("__op")), "left",
-        )
-        counts = counts.select("op_id", "n_events", F.coalesce("n_requests", F.lit(0)).alias("n_requests"))
-        _write_batch(counts, counts_sink, paths.checkpoint, batch_id)
-
-    _run(read_event_stream(spark, source, files_per_batch), handle, paths.checkpoint)
-    counted = T.StructType().add("op_id", "string").add("n_events", "long").add("n_requests", "long")
-    return read_sink(spark, counts_sink, counted).groupBy("op_id").agg(
-        *[F.sum(c).alias(c) for c in ("n_events", "n_requests")]
-    )
-
-
-def _without(rows: DataFrame, others: DataFrame, columns: list[str]) -> DataFrame:
-    """The rows that ``others`` lacks; NULL equals NULL."""
-    taken = others.select(*[F.col(c).alias(f"__{c}") for c in columns])
-    same = [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in columns]
-    return rows.join(taken, same, "left_anti")
-
-
 def label_stream_overwrite(
     spark: SparkSession,
     source: str,
@@ -247,18 +205,18 @@ def label_stream_overwrite(
     view over the sink.
     """
     stats = validate_catalog(catalog)
-    rows_sink = _join(paths.sink, "rows")
-    winners_sink = _join(paths.sink, "winners")
+    rows_sink = join_path(paths.sink, "rows")
+    winners_sink = join_path(paths.sink, "winners")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch.select(*STREAM_SCHEMA.fieldNames()), rows_sink, paths.checkpoint, batch_id)
+        write_batch(batch.select(*STREAM_SCHEMA.fieldNames()), rows_sink, paths.checkpoint, batch_id)
         winners = best_operation_per_key(key_candidates(pending_key_set(batch), catalog, stats))
-        _write_batch(winners.select(*KEY, "op_id"), winners_sink, paths.checkpoint, batch_id)
+        write_batch(winners.select(*KEY, "op_id"), winners_sink, paths.checkpoint, batch_id)
 
-    _run(read_event_stream(spark, source, files_per_batch), handle, paths.checkpoint)
+    run_stream(read_event_stream(spark, source, files_per_batch), handle, paths.checkpoint)
     own = f"{STREAM_DIR}{stream_id(spark, paths.checkpoint)}"
-    rows = spark.read.parquet(_join(rows_sink, own))
-    winners = spark.read.parquet(_join(winners_sink, own))
+    rows = spark.read.parquet(join_path(rows_sink, own))
+    winners = spark.read.parquet(join_path(winners_sink, own))
     # A row is relabelled if its key had a pending row in its own batch or a later one.
     last = winners.groupBy(*KEY).agg(
         F.max("batch_id").alias("__last_batch"), F.max_by("op_id", "batch_id").alias("__winner")
@@ -285,24 +243,24 @@ def stream_label_changes(spark: SparkSession, source: str, catalog: DataFrame, p
     stats = validate_catalog(catalog)
     row = ["seq", "batch_no", *EVENT_KEY, *KEY, "op_id"]
     row_schema = T.StructType([ARRIVAL_SCHEMA[c] for c in row])
-    sinks = {name: _join(paths.sink, name) for name in ("winners", "rows", "changes")}
+    sinks = {name: join_path(paths.sink, name) for name in ("winners", "rows", "changes")}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         stream = f"{STREAM_DIR}{stream_id(spark, paths.checkpoint)}"
         earlier = lambda name, schema: read_sink(
-            spark, _join(sinks[name], stream), schema, but=_join(sinks[name], f"{stream}/{BATCH_DIR}{batch_id}")
+            spark, join_path(sinks[name], stream), schema, but=join_path(sinks[name], f"{stream}/{BATCH_DIR}{batch_id}")
         )
         number = batch.agg(F.max("batch_no")).first()[0]
-        _write_batch(key_winners(batch, catalog, stats).select(*KEY, "op_id"), sinks["winners"], paths.checkpoint, batch_id)
-        winners = spark.read.parquet(_join(sinks["winners"], f"{stream}/{BATCH_DIR}{batch_id}")).withColumnRenamed("op_id", "new_op_id")
+        write_batch(key_winners(batch, catalog, stats).select(*KEY, "op_id"), sinks["winners"], paths.checkpoint, batch_id)
+        winners = spark.read.parquet(join_path(sinks["winners"], f"{stream}/{BATCH_DIR}{batch_id}")).withColumnRenamed("op_id", "new_op_id")
         changeable = batch.filter(F.col("op_id").isNotNull()).select(*row).join(winners, KEY, "left_anti")
-        _write_batch(changeable.select(*row), sinks["rows"], paths.checkpoint, batch_id)
+        write_batch(changeable.select(*row), sinks["rows"], paths.checkpoint, batch_id)
         changes = (
             earlier("rows", row_schema).join(winners, KEY).filter("op_id != new_op_id")
             .join(earlier("changes", CHANGE_SCHEMA).select("seq"), "seq", "left_anti")
             .withColumns({"relabelled_in": F.lit(number).cast("long"), "old_op_id": F.col("op_id")})
         )
-        _write_batch(changes.select(*CHANGE_SCHEMA.fieldNames()), sinks["changes"], paths.checkpoint, batch_id)
+        write_batch(changes.select(*CHANGE_SCHEMA.fieldNames()), sinks["changes"], paths.checkpoint, batch_id)
 
-    _run(read_event_stream(spark, source, 1, ARRIVAL_SCHEMA), handle, paths.checkpoint)
-    return read_sink(spark, _join(sinks["changes"], f"{STREAM_DIR}{stream_id(spark, paths.checkpoint)}"), CHANGE_SCHEMA)
+    run_stream(read_event_stream(spark, source, 1, ARRIVAL_SCHEMA), handle, paths.checkpoint)
+    return read_sink(spark, join_path(sinks["changes"], f"{STREAM_DIR}{stream_id(spark, paths.checkpoint)}"), CHANGE_SCHEMA)

@@ -7,10 +7,11 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from oplabel.operators import labelling, reports
+from oplabel.operators import labelling
 from oplabel.schema import STREAM_SCHEMA
 from oplabel.sources.tables import read_catalog, read_events, read_stream_table
 from oplabel.streaming import jobs as streams
+from oplabel.streaming import running_counts
 from tests.compare import _norm
 
 
@@ -75,16 +76,16 @@ def test_merge_stream_never_repeats_a_key(spark, small_dir, tmp_path):
     assert merged.count() == log.count() + new_keys.count()
 
 
-def test_stream_hits_count_redeliveries_once(spark, small_dir, tmp_path):
+def test_stream_hits_count_redeliveries_once_across_restarts(spark, small_dir, tmp_path):
     catalog = read_catalog(spark, small_dir)
     stream, paths = _split_stream(spark, small_dir, str(tmp_path / "parts"))
     inbox = str(tmp_path / "inbox")
-    _arrive(paths, inbox, 3)
     sink = streams.StreamPaths(checkpoint=str(tmp_path / "ck"), sink=str(tmp_path / "sink"))
-    got = streams.stream_hits_per_operation(spark, inbox, catalog, sink, files_per_batch=1)
-    labelled = labelling.label_events(stream, catalog, on_existing="keep").dropDuplicates(["audit_id", "stage"])
+    for arrived in (2, 3, 3):
+        _arrive(paths, inbox, arrived)
+        got = _rows(running_counts.stream_hits_per_operation(spark, inbox, catalog, sink, files_per_batch=1))
+    labelled = labelling.label_events(stream, catalog, on_existing="keep").dropDuplicates(["op_id", "audit_id", "stage"])
     expected = labelled.groupBy("op_id").agg(
         F.count(F.lit(1)).alias("n_events"), F.count_distinct("audit_id").alias("n_requests")
     )
-    assert _rows(got) == _rows(expected)
-    assert reports.label_coverage(labelled).count() == 1
+    assert got == _rows(expected)
