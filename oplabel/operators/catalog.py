@@ -14,12 +14,18 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oplabel.functions.patterns import _LITERAL_BRACE, CHARACTER_CLASS, java_pattern
+from oplabel.functions.patterns import LITERAL_BRACE, java_pattern, pattern_elements
 
 # Catalogs up to this many rows are broadcast to every task of the regex join.
 MAX_BROADCAST_CATALOG_ROWS = 200_000
 
 _NON_ASCII = r"[^\x00-\x7F]"
+# Elements that RE2 lacks: look-around and atomic groups, flags but imsU, back-references, Java's own escapes, and
+# repetitions over 1000.
+_JAVA_ONLY = (
+    r"^(\(\?<?[=!>].*|\(\?[A-Za-z-]*[A-Za-z&&[^imsU]][A-Za-z-]*[:)]|\\[1-9]|\\[ZGRXHhVNkec]"
+    r"|\{(\d+,)?(100[1-9]|10[1-9]\d|1[1-9]\d\d|[2-9]\d{3}|\d{5,})(,\d*)?\})$"
+)
 
 
 def _lookaround(r: Column) -> Column:
@@ -39,15 +45,15 @@ def java_compiles(regexp: Column | str = "regexp") -> Column:
 def re2_valid(regexp: Column | str = "regexp") -> Column:
     """True if the pattern is valid RE2 syntax (see the module docstring)."""
     r = F.col(regexp) if isinstance(regexp, str) else regexp
-    java_only = (
-        _lookaround(r)
-        | _backreference(r)
-        | r.contains("(?>")
-        | F.regexp_replace(r, rf"\\.|{CHARACTER_CLASS}", "x").rlike(r"[*+?}]\+")
-        | r.rlike(r"\{(\d+,)?(100[1-9]|10[1-9]\d|1[1-9]\d\d|[2-9]\d{3}|\d{5,})(,\d*)?\}")
-        | r.rlike(r"(?<!\\)(\\\\)*\\[ZGRXHhVKNec]")
+    elements = pattern_elements(r)
+    java_only = F.exists(elements, lambda e: e.rlike(_JAVA_ONLY))
+    # With repetitions as they are, openings as ( and all else as x, it shows where a repetition has nothing to repeat
+    # or repeats another; only a question mark may follow one.
+    outline = lambda e: (
+        F.when(e.rlike(r"^([*+?]|\{\d.*)$"), e).when(e.rlike(r"^\(\?[A-Za-z-]*\)$"), "").when(e.startswith("(") | (e == "|"), "(").otherwise("x")
     )
-    return java_compiles(r) & ~java_only
+    repetitions = F.array_join(F.transform(elements, outline), "")
+    return java_compiles(r) & ~java_only & ~repetitions.rlike(r"(^|\()[*+?{]|[*+?}](\?[*+?{]|[*+{])")
 
 
 def pattern_problems(catalog: DataFrame) -> DataFrame:
@@ -64,7 +70,7 @@ def pattern_problems(catalog: DataFrame) -> DataFrame:
     checks = [
         ("empty", r == F.lit("")),
         ("invalid", ~re2_valid(r)),
-        ("template", r.rlike(_LITERAL_BRACE)),
+        ("template", r.rlike(LITERAL_BRACE)),
         ("named_group", r.contains("(?P<")),
         ("posix_class", r.contains("[[:")),
         ("lookaround", _lookaround(r)),

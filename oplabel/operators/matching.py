@@ -5,8 +5,9 @@ keys) times patterns, never rows, so rows are reduced to distinct values first
 (with map-side partial aggregation, which also absorbs hot keys).  The catalog
 is small and size-checked, and is broadcast.  Instead of testing every URI
 against every pattern, both sides are bucketed by literal prefix
-(``oplabel.functions.patterns``) and hash-joined on (level, prefix); only the
-patterns whose literal prefix starts the URI reach the regular expression.
+(``oplabel.functions.patterns``) and hash-joined on (level, prefix).  A regular
+expression runs only if its literal prefix starts the URI and the longest text
+that all its matches share lies in it, whether or not it has a fixed start.
 
 The distinct URIs are explicitly dealt round-robin over all cores before the
 join: the data is small in bytes but heavy in CPU, and adaptive execution would
@@ -22,6 +23,7 @@ from oplabel.functions.patterns import (
     java_pattern,
     literal_prefix,
     prefix_level,
+    required_literal,
     uri_buckets,
     uri_matches,
 )
@@ -73,6 +75,7 @@ def _pattern_index(patterns: DataFrame, stats: CatalogStats) -> DataFrame:
     idx = (
         patterns.withColumn("jpattern", java_pattern("regexp"))
         .withColumn("lit_prefix", literal_prefix("regexp"))
+        .withColumn("literal", required_literal("regexp"))
         .withColumn("level", prefix_level("lit_prefix"))
         .withColumn("prefix", F.substring("lit_prefix", F.lit(1), F.col("level")))
     )
@@ -88,8 +91,8 @@ def _regex_join(rows: DataFrame, index: DataFrame, extra_keys: list[str]) -> Dat
     """Rows joined with the patterns that match their request_uri."""
     on = extra_keys + ["level", "prefix"]
     joined = _bucketed(rows).join(index, on=on, how="inner")
-    hit = F.startswith(F.col("request_uri"), F.col("lit_prefix")) & uri_matches("request_uri", "jpattern")
-    return joined.filter(hit).drop("level", "prefix", "jpattern", "lit_prefix")
+    held = F.startswith(F.col("request_uri"), F.col("lit_prefix")) & F.contains(F.col("request_uri"), F.col("literal"))
+    return joined.filter(held & uri_matches("request_uri", "jpattern")).drop("level", "prefix", "jpattern", "lit_prefix", "literal")
 
 
 def match_uris(uris: DataFrame, catalog: DataFrame, stats: CatalogStats | None = None) -> DataFrame:

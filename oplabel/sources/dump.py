@@ -94,14 +94,14 @@ def valid_json(text: Column) -> Column:
 
     The text must be the one element of an array and the one member of an object.
     Trailing garbage, a second value or a stray closing bracket breaks at least
-    one of the two.  Spark's lenient parser accepts single-quoted strings, so text
-    with a quote must also pass the strict parser.
+    one of the two.  Spark's parser also takes single-quoted strings and raw
+    control characters within strings.  So once escapes and sound strings are
+    taken out, no quote may be left.
     """
     element = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
     member = F.size(F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}")))) == 1
-    one_value = F.coalesce(element & member, F.lit(False))
-    strict = F.try_parse_json(text).isNotNull() | ~text.contains("'")
-    return one_value & strict
+    without_strings = F.regexp_replace(F.regexp_replace(text, r"\\[^\x00-\x1F]", "x"), r'"[^"\x00-\x1F]*+"', "0")
+    return F.coalesce(element & member, F.lit(False)) & ~without_strings.rlike("[\"']")
 
 
 def parse_timestamp(text: Column) -> Column:
