@@ -106,8 +106,23 @@ def repair(turns: Sequence[tuple[str | None, str | None]]) -> Repair:
     return Repair(cost, [(role, "\n".join(parts)) for role, parts in out], edits)
 
 
-def render(turns: Sequence[tuple[str, str]], turn_format: str = TURN_FORMAT) -> str:
-    return "".join(turn_format.format(role=role, text=text) for role, text in turns)
+def markers(turn_format: str) -> list[str]:
+    """What opens and closes the turns of a format."""
+    parts = [part.strip() for role in ROLES for part in turn_format.format(role=role, text="\0").split("\0")]
+    return sorted({part for part in parts if part})
+
+
+def render(turns: Sequence[tuple[str, str]], turn_format: str = TURN_FORMAT) -> tuple[str, list[int]]:
+    """The turns as one text, and which of them held a marker.  Such markers are broken up, so no text opens or closes a turn."""
+    out, broken = [], []
+    for place, (role, text) in enumerate(turns):
+        plain = text
+        for marker in markers(turn_format):
+            plain = plain.replace(marker, f"{marker[0]} {marker[1:]}")
+        if plain != text:
+            broken.append(place)
+        out.append(turn_format.format(role=role, text=plain))
+    return "".join(out), broken
 
 
 def format_conversations(conversations: DataFrame, turn_format: str = TURN_FORMAT) -> DataFrame:
@@ -138,10 +153,12 @@ def format_conversations(conversations: DataFrame, turn_format: str = TURN_FORMA
                 rows = []
                 for row in batch.slice(start, ROWS_AT_ONCE).to_pylist():
                     fixed = repair([(t["role"], t["text"]) for t in row["turns"]])
+                    rendered, broken = render(fixed.turns, turn_format)
+                    edits = fixed.edits + [f"break up markers in message {place}" for place in broken]
                     rows.append({
-                        "conv_id": row["conv_id"], "n_turns": len(row["turns"]), "cost": fixed.cost, "edits": fixed.edits,
+                        "conv_id": row["conv_id"], "n_turns": len(row["turns"]), "cost": fixed.cost, "edits": edits,
                         "messages": [{"role": role, "text": text} for role, text in fixed.turns],
-                        "rendered": render(fixed.turns, turn_format),
+                        "rendered": rendered,
                     })
                 yield pa.RecordBatch.from_pylist(rows, schema=arrow)
 

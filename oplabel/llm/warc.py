@@ -7,6 +7,7 @@ of an archive by that identifier and returns one nested row per capture.
 
 from __future__ import annotations
 
+import base64
 import gzip
 import hashlib
 import io
@@ -29,7 +30,9 @@ CAPTURE_DATE = "1970-01-01T00:00:00Z"
 RECORD = T.StructType([
     T.StructField(name, T.StringType())
     for name in ("type", "record_id", "concurrent_to", "refers_to", "target_uri", "payload_digest", "content")
-] + [T.StructField("payload_bytes", T.LongType())])
+] + [T.StructField("payload_bytes", T.LongType()), T.StructField("intact", T.BooleanType())])
+#: The records that a capture is made of.
+PARTS = {"request": ["request"], "response": ["response", "revisit"], "metadata": ["metadata"]}
 
 
 def _record(kind: Column | str, headers: dict[str, Column], block: Column) -> Column:
@@ -104,8 +107,24 @@ def write_archives(
     )
 
 
+def read_digest(header: str | None) -> tuple[str, str] | None:
+    """Algorithm and hexadecimal digest of a digest header, which may be in base32; None if there is none to be read."""
+    algorithm, _, value = (header or "").strip().partition(":")
+    algorithm = algorithm.lower().replace("-", "")
+    if algorithm not in hashlib.algorithms_guaranteed or algorithm.startswith("shake"):
+        return None
+    try:
+        digest = bytes.fromhex(value) if len(value) == 2 * hashlib.new(algorithm).digest_size else base64.b32decode(value.upper())
+    except ValueError:
+        return None
+    return algorithm, digest.hex()
+
+
 def parse_records(archive: io.BufferedIOBase) -> Iterator[dict]:
-    """The records of one archive, read by their content lengths."""
+    """The records of one archive, read by their content lengths.
+
+    ``intact`` tells whether a response's payload has the digest that its header states; null if that states none.
+    """
     while version := archive.readline():
         if not version.startswith(b"WARC/"):
             raise ValueError(f"no WARC record starts with {version[:40]!r}")
@@ -115,17 +134,16 @@ def parse_records(archive: io.BufferedIOBase) -> Iterator[dict]:
             headers[key.lower()] = value.strip()
         block = archive.read(int(headers["content-length"]))
         archive.read(len(CRLF * 2))
-        kind = headers["warc-type"]
+        kind, digest = headers["warc-type"], read_digest(headers.get("warc-payload-digest"))
         record = {
             "type": kind, "record_id": headers["warc-record-id"], "concurrent_to": headers.get("warc-concurrent-to"),
             "refers_to": headers.get("warc-refers-to"), "target_uri": headers.get("warc-target-uri"),
-            "payload_digest": headers.get("warc-payload-digest", "").removeprefix("sha1:") or None,
+            "payload_digest": digest[1] if digest else None,
         }
         content = block.partition(b"\r\n\r\n")[2] if kind == "response" else block
         if kind == "response":
             record["payload_bytes"] = len(content)
-            if hashlib.sha1(content).hexdigest() != record["payload_digest"]:
-                raise ValueError(f"the payload of {record['record_id']} doesn't match its digest")
+            record["intact"] = hashlib.new(digest[0], content).hexdigest() == digest[1] if digest else None
         if kind == "metadata":
             fields = dict(line.split(b": ", 1) for line in block.splitlines() if b": " in line)
             record["payload_bytes"] = int(fields[b"payload-bytes"]) if b"payload-bytes" in fields else None
@@ -156,14 +174,26 @@ def read_records(spark: SparkSession, path: str, contents: bool = True) -> DataF
 def read_captures(spark: SparkSession, path: str, contents: bool = True) -> DataFrame:
     """One nested row per capture: its ``request``, ``response`` and ``metadata`` records.
 
-    A record belongs to the capture that it names in ``WARC-Concurrent-To``, else to its own.  Missing records are
-    null, and records that repeat an identifier count once.  ``contents=False`` leaves out the text of the records.
+    A record belongs to the capture that it names in ``WARC-Concurrent-To``, or to that of the record it names there,
+    else to its own.  Missing records are null, and records that repeat an identifier count once.  Records of other
+    types, such as ``warcinfo``, are no part of a capture.  ``contents=False`` leaves out the text of the records.
     """
-    records = read_records(spark, path, contents)
+    records = read_records(spark, path, contents).filter(F.col("type").isin(*sum(PARTS.values(), [])))
     record = F.struct(*[f.name for f in RECORD])
-    pick = lambda *kinds: F.first(F.when(F.col("type").isin(*kinds), record), ignorenulls=True)
-    return records.groupBy(F.coalesce("concurrent_to", "record_id").alias("capture_id")).agg(
-        pick("request").alias("request"), pick("response", "revisit").alias("response"), pick("metadata").alias("metadata")
+    pick = lambda name, kinds: F.first(F.when(F.col("type").isin(*kinds), record), ignorenulls=True).alias(name)
+    captures = write_snapshot(
+        records.groupBy(F.coalesce("concurrent_to", "record_id").alias("capture_id")).agg(*[pick(*part) for part in PARTS.items()]),
+        name="captures",
+    )
+    # Records that name a request or metadata record have formed groups without a response.
+    astray = captures.filter("response is null")
+    if astray.isEmpty():
+        return captures
+    named = F.explode(F.array("request.record_id", "metadata.record_id")).alias("named")
+    owners = captures.select(F.col("capture_id").alias("owner"), named).filter("named != owner").distinct()
+    owned = captures.join(owners, F.col("capture_id") == F.col("named"), "left")
+    return owned.groupBy(F.coalesce("owner", "capture_id").alias("capture_id")).agg(
+        *[F.first(part, ignorenulls=True).alias(part) for part in PARTS]
     )
 
 

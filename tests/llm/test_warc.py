@@ -1,3 +1,5 @@
+import base64
+import gzip
 import hashlib
 
 from oplabel.llm.warc import read_captures, write_archives
@@ -48,3 +50,28 @@ def test_no_pages_give_no_captures(spark, tmp_path):
     path = str(tmp_path / "archive")
     write_archives(spark.createDataFrame([], SCHEMA), path)
     assert read_captures(spark, path).collect() == []
+
+
+def test_archives_of_other_tools(spark, tmp_path):
+    # Made-up records: base32, missing, unknown and wrong digests, a chain of references, and a record about the file.
+    def record(kind, name, block, **headers):
+        lines = [f"WARC/1.0", f"WARC-Type: {kind}", f"WARC-Record-ID: <{name}>", f"Content-Length: {len(block)}"]
+        return "\r\n".join([*lines, *[f"{k.replace('_', '-')}: {v}" for k, v in headers.items()], "", block, "", ""]).encode()
+
+    http = "HTTP/1.1 200 OK\r\n\r\nbody"
+    sha1 = hashlib.sha1(b"body")
+    digests = {
+        "a": "sha1:" + base64.b32encode(sha1.digest()).decode(), "b": "sha256:" + hashlib.sha256(b"body").hexdigest(), "c": None,
+        "d": "other:xyz", "e": "sha1:" + "0" * 40,
+    }
+    responses = [record("response", n, http, **({"WARC_Payload_Digest": d} if d else {})) for n, d in digests.items()]
+    others = [
+        record("warcinfo", "i", "software: x"), record("request", "r", "GET / HTTP/1.1", WARC_Concurrent_To="<a>"),
+        record("metadata", "m", "fetchTimeMs: 5", WARC_Concurrent_To="<r>"), record("metadata", "alone", "x: y", WARC_Concurrent_To="<gone>"),
+    ]
+    (tmp_path / "x.warc.gz").write_bytes(b"".join(gzip.compress(r) for r in others + responses))
+    got = {c.capture_id: c for c in read_captures(spark, str(tmp_path)).collect()}
+    assert got.keys() == {"<a>", "<b>", "<c>", "<d>", "<e>", "<gone>"}
+    assert got["<a>"].response.payload_digest == sha1.hexdigest()
+    assert (got["<a>"].request.record_id, got["<a>"].metadata.record_id) == ("<r>", "<m>")
+    assert [got[f"<{n}>"].response.intact for n in digests] == [True, True, None, None, False]
