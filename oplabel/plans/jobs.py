@@ -15,7 +15,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from oplabel.operators import coverage, export, labelling, matching, reports
@@ -91,7 +91,7 @@ class LabelRun:
         self.matches = _snapshot(matching.match_uris(self.uris, catalog, self.stats), "uri-matches")
         keys = matching.pending_key_set(events)
         self.candidates = matching.candidates_from_matches(keys, self.matches, catalog, self.stats)
-        self.winners = _best_operation_per_key(self.candidates)
+        self.winners = _snapshot(_best_operation_per_key(self.candidates), "winners")
 
     def histogram(self) -> DataFrame:
         per_uri = self.matches.groupBy("request_uri").agg(F.count(F.lit(1)).alias("n_matches"))
@@ -100,38 +100,37 @@ class LabelRun:
         )
         return counted.groupBy("n_matches").agg(F.count(F.lit(1)).alias("n_uris"))
 
-    def summary(self) -> DataFrame:
-        w = self.winners.select(*KEY, F.col("op_id").alias("new_op_id"))
-        written = F.col("new_op_id").isNotNull()
-        return (
-            self.events.select(*KEY, "op_id")
-            .join(w, KEY, "left")
-            .agg(
-                F.count_distinct(F.when(matching.is_pending(), F.col("request_uri"))).alias("n_uris"),
-                F.count_if(written).alias("n_updated"),
-                F.count_if(written & ~F.col("op_id").eqNullSafe(F.col("new_op_id"))).alias("n_changed"),
-            )
-            .select(
-                "n_uris", F.lit(self.stats.n_patterns).cast("bigint").alias("n_patterns"), "n_updated", "n_changed"
-            )
+    def write_overwritten(self) -> tuple[DataFrame, DataFrame]:
+        """The log with every row of the resolved keys rewritten, as a table, and the totals collected while it was written."""
+        winners = self.winners.select(*KEY, F.col("op_id").alias("new_op_id"))
+        new, totals = F.col("new_op_id"), Observation("run totals")
+        joined = self.events.join(winners, KEY, "left").observe(
+            totals, F.count_if(new.isNotNull()).alias("n_updated"),
+            F.count_if(new.isNotNull() & ~F.col("op_id").eqNullSafe(new)).alias("n_changed"),
         )
+        label = F.coalesce(new, "op_id").alias("op_id")
+        log = _snapshot(joined.select(*[label if c == "op_id" else c for c in self.events.columns]), "labelled-log")
+        summary = self.uris.agg(F.count("request_uri").alias("n_uris")).select(
+            "n_uris", *[F.lit(n).cast("bigint").alias(name) for name, n in (("n_patterns", self.stats.n_patterns), *totals.get.items())]
+        )
+        return log, summary
 
     def labelled(self, on_existing: str = OVERWRITE) -> DataFrame:
         return apply_mapping(self.events, self.winners.select(*KEY, "op_id"), KEY, on_existing)
 
 
-def _label_log(events: DataFrame, catalog: DataFrame, reports: dict | None, on_existing: str = OVERWRITE) -> DataFrame:
+def _label_log(events: DataFrame, catalog: DataFrame, reports: dict | None) -> DataFrame:
     run = LabelRun(events, catalog)
     _report(reports, "match_histogram", run.histogram())
-    out = _snapshot(run.labelled(on_existing), "labelled-log")
-    _report(reports, "run_summary", run.summary())
-    return out
+    log, summary = run.write_overwritten()
+    _report(reports, "run_summary", summary)
+    return log
 
 
 def label_events(spark: SparkSession, tables_dir: str, reports: dict | None = None) -> DataFrame:
     """Label the log by longest matching pattern, rewriting every row of each resolved pending key."""
     events, catalog = _inputs(spark, tables_dir)
-    return _label_log(events, catalog, reports, OVERWRITE)
+    return _label_log(events, catalog, reports)
 
 
 def label_events_keep(spark: SparkSession, tables_dir: str, reports: dict | None = None) -> DataFrame:
@@ -535,7 +534,7 @@ def dump_label_export(spark: SparkSession, tables_dir: str, reports: dict | None
     """Restore the dump, label it with the overwrite rule, and build its update script."""
     catalog = read_catalog(spark, tables_dir)
     validate_catalog(catalog)  # before anything is written
-    labelled = _label_log(clone_audit_log(spark, tables_dir, reports), catalog, reports, OVERWRITE)
+    labelled = _label_log(clone_audit_log(spark, tables_dir, reports), catalog, reports)
     return _script_of(labelled, reports)
 
 
@@ -543,7 +542,7 @@ def dump_label_redump(spark: SparkSession, tables_dir: str, reports: dict | None
     """Restore the dump, label it with the overwrite rule, and write it back as dump text."""
     catalog = read_catalog(spark, tables_dir)
     validate_catalog(catalog)  # before anything is written
-    labelled = _label_log(clone_audit_log(spark, tables_dir, reports), catalog, reports, OVERWRITE)
+    labelled = _label_log(clone_audit_log(spark, tables_dir, reports), catalog, reports)
     return _dump_lines(labelled, EVENT_COLUMNS, TIMESTAMP_COLUMNS, reports)
 
 
@@ -616,7 +615,7 @@ def label_arrivals_and_export(
     catalog = read_catalog(spark, tables_dir)
     stats = validate_catalog(catalog)  # before anything is written
     run = LabelRun(merge_stream_into_log(spark, tables_dir, paths), catalog, stats)
-    winners = _snapshot(run.winners.select(*KEY, "op_id"), "winners")
+    winners = run.winners.select(*KEY, "op_id")
     _report(reports, "labelled_log", apply_mapping(run.events, winners, KEY, OVERWRITE))
     statements = _snapshot(export.render_updates(export.chunk_mapping(winners)), "update-statements")
     _report(reports, "script_path", write_script(statements))

@@ -38,3 +38,11 @@ def test_label_events_keep(spark):
     expected = dict(EXPECTED_OVERWRITE)
     expected[(7, RC)] = "legacyA"
     assert labels_by_row(out) == expected
+
+
+def test_run_totals_equal_the_summary_report(spark, small_dir):
+    from oplabel.plans import jobs
+
+    reports = {}
+    jobs.label_events(spark, small_dir, reports)
+    assert reports["run_summary"].collect() == jobs.run_summary(spark, small_dir).collect()
