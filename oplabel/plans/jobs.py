@@ -18,7 +18,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from oplabel.operators import coverage, export, labelling, matching, reports
+from oplabel.operators import coverage, daily_coverage, export, labelling, matching, reports, usage
 from oplabel.operators.catalog import (
     CatalogStats,
     catalog_duplicate_patterns as _catalog_duplicate_patterns,
@@ -47,6 +47,7 @@ from oplabel.sources.tables import (
     table_path,
 )
 from oplabel.streaming import jobs as streams
+from oplabel.streaming import requests as request_streams
 from oplabel.streaming import running_counts
 
 log = logging.getLogger(__name__)
@@ -368,6 +369,22 @@ def rank_tests_by_new_coverage(spark: SparkSession, tables_dir: str) -> DataFram
     return coverage.rank_tests_by_new_coverage(_labels_only(spark, tables_dir), read_catalog(spark, tables_dir))
 
 
+def untested_operations_in_use(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return usage.untested_operations_in_use(_labels_only(spark, tables_dir), read_catalog(spark, tables_dir))
+
+
+def field_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return usage.field_coverage(_labels_only(spark, tables_dir))
+
+
+def coverage_of_last_days(spark: SparkSession, tables_dir: str, reports: dict | None = None) -> DataFrame:
+    """Label coverage of the last day, week and four weeks before each day, from a stored summary per day."""
+    summaries = _snapshot(daily_coverage.daily_summaries(read_events(spark, tables_dir)), "daily-summaries")
+    if reports is not None:
+        reports["daily_summaries"] = summaries
+    return daily_coverage.coverage_of_last_days(summaries)
+
+
 def suggest_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _suggest_patterns(*_inputs(spark, tables_dir))
 
@@ -588,6 +605,22 @@ def adopt_new_catalog(spark: SparkSession, tables_dir: str, reports: dict | None
     return moved.groupBy("old_op_id", "new_op_id").agg(F.count("*").alias("n_keys"), F.sum("n_rows").alias("n_rows"))
 
 
+def clients_of_removed_operations(spark: SparkSession, tables_dir: str, reports: dict | None = None) -> DataFrame:
+    """Restore the dumped catalog and list the clients that still call operations it no longer has.
+
+    Only the keys of removed operations are matched against the new catalog.
+    """
+    events, catalog = _inputs(spark, tables_dir)
+    validate_catalog(catalog)  # before anything is written
+    new_catalog = _valid_catalog(clone_catalog(spark, tables_dir, reports), reports)
+    operations = lambda keys, c: labelling.key_winners(keys.withColumn("op_id", F.lit(None).cast("string")), c).select(*KEY, "op_id")
+    removed = catalog.select(F.col("id").alias("op_id")).join(new_catalog.select(F.col("id").alias("op_id")), "op_id", "left_anti")
+    old = operations(events.select(*KEY).distinct(), catalog)
+    old = _snapshot(old.join(removed, "op_id", "left_semi"), "keys-of-removed-operations")
+    new = operations(old.select(*KEY), new_catalog).withColumnRenamed("op_id", "new_op_id")
+    return usage.clients_of_operations(events, old.join(new, KEY, "left"))
+
+
 def maintain_key_labels(
     spark: SparkSession, tables_dir: str, folder: str | None = None, reports: dict | None = None
 ) -> DataFrame:
@@ -696,6 +729,15 @@ def stream_label_changes(
     )
 
 
+def assemble_requests(
+    spark: SparkSession, tables_dir: str, arrivals: str, paths: streams.StreamPaths | None = None
+) -> DataFrame:
+    """One record per request, from the stages in the arrival files in the folder ``arrivals``, one batch each."""
+    return request_streams.assemble_requests(
+        spark, arrivals, read_catalog(spark, tables_dir), paths or _stream_paths(spark, "assemble-requests")
+    )
+
+
 def label_stream_overwrite(spark: SparkSession, tables_dir: str, paths: streams.StreamPaths | None = None) -> DataFrame:
     return streams.label_stream_overwrite(
         spark, table_path(tables_dir, "audit_stream"), read_catalog(spark, tables_dir),
