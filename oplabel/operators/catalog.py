@@ -91,6 +91,8 @@ def pattern_problems(catalog: DataFrame) -> DataFrame:
 class CatalogStats:
     n_rows: int
     n_patterns: int
+    #: The patterns as the regex join reads them, if a job that runs it many times has stored them.
+    index: DataFrame | None = None
 
     @property
     def broadcastable(self) -> bool:

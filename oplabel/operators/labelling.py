@@ -140,9 +140,9 @@ def label_single_request(
 
 def sync_labels(source: DataFrame, target: DataFrame) -> DataFrame:
     """Replay of the exported script on ``target``: each key gets its greatest source label."""
-    return apply_mapping(target, replay_labels(source), KEY, OVERWRITE)
+    return apply_mapping(target, replay_labels(source), KEY, OVERWRITE, in_pieces=True)
 
 
 def apply_label_mapping(events: DataFrame, mapping: DataFrame, on_existing: str = KEEP) -> DataFrame:
     """Apply (request_uri, verb, op_id) rows; a key mapped twice uses its greatest label."""
-    return apply_mapping(events, dedupe_mapping(mapping, KEY), KEY, on_existing)
+    return apply_mapping(events, dedupe_mapping(mapping, KEY), KEY, on_existing, in_pieces=True)

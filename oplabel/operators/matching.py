@@ -16,6 +16,8 @@ otherwise merge it into a handful of tasks.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +32,7 @@ from oplabel.functions.patterns import (
 from oplabel.functions.verbs import verb_to_method
 from oplabel.operators.catalog import CatalogStats, validate_catalog
 from oplabel.schema import KEY
+from oplabel.sources.storage import write_snapshot
 
 
 def work_partitions(df: DataFrame) -> int:
@@ -70,16 +73,25 @@ def pending_keys(events: DataFrame) -> DataFrame:
     )
 
 
-def _pattern_index(patterns: DataFrame, stats: CatalogStats) -> DataFrame:
+def _read_patterns(catalog: DataFrame) -> DataFrame:
     """Distinct patterns with their Java spelling and join bucket."""
-    idx = (
-        patterns.withColumn("jpattern", java_pattern("regexp"))
+    return (
+        catalog.select("regexp").distinct().withColumn("jpattern", java_pattern("regexp"))
         .withColumn("lit_prefix", literal_prefix("regexp"))
         .withColumn("literal", required_literal("regexp"))
         .withColumn("level", prefix_level("lit_prefix"))
         .withColumn("prefix", F.substring("lit_prefix", F.lit(1), F.col("level")))
     )
-    return F.broadcast(idx) if stats.broadcastable else idx
+
+
+def prepare_catalog(catalog: DataFrame) -> CatalogStats:
+    """Validate a catalog for a job that matches against it many times, and store its patterns ready for the join."""
+    return replace(validate_catalog(catalog), index=write_snapshot(_read_patterns(catalog), name="patterns"))
+
+
+def _pattern_index(catalog: DataFrame, stats: CatalogStats) -> DataFrame:
+    index = _read_patterns(catalog) if stats.index is None else stats.index
+    return F.broadcast(index) if stats.broadcastable else index
 
 
 def _bucketed(rows: DataFrame) -> DataFrame:
@@ -101,7 +113,7 @@ def match_uris(uris: DataFrame, catalog: DataFrame, stats: CatalogStats | None =
     ``uris`` holds distinct values in column ``request_uri``.  Method is ignored.
     """
     stats = stats or validate_catalog(catalog)
-    index = _pattern_index(catalog.select("regexp").distinct(), stats)
+    index = _pattern_index(catalog, stats)
     # Round-robin, not by key: a hash repartition on request_uri would be merged
     # with the distinct's own shuffle, which adaptive execution then coalesces
     # into a few tasks because the URIs are few bytes.

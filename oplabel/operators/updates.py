@@ -16,6 +16,35 @@ def _with_label(events: DataFrame, label: Column) -> DataFrame:
     return events.select(*cols)
 
 
+def frequent_keys(events: DataFrame, on: Sequence[str]) -> DataFrame:
+    """(key_hash, pieces) for each key that has more rows than a task's fair share, and how many shares it has.
+
+    One pass over the key columns fills a frequent-items sketch.  Fewer keys can be frequent than there are tasks, so
+    the result is small whatever the log's size.
+    """
+    tasks = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tracked = 8 << tasks.bit_length()
+    top = F.call_function("approx_top_k", F.xxhash64(*on), F.lit(tasks), F.lit(tracked)).alias("top")
+    found = events.agg(F.count("*").alias("n_rows"), top).first()
+    share = max(1, found.n_rows // tasks)
+    rows = [(item["item"], -(-item["count"] // share)) for item in found.top or [] if item["count"] > share]
+    return events.sparkSession.createDataFrame(rows, "key_hash long, pieces int")
+
+
+def join_in_pieces(events: DataFrame, mapping: DataFrame, on: Sequence[str]) -> DataFrame:
+    """``events`` left-joined with ``mapping``, the rows of frequent keys dealt over several tasks.
+
+    Each piece of a key finds its own copy of the key's row in ``mapping``.  A row's piece follows from its values, so
+    a task that runs again deals it alike.
+    """
+    frequent, piece = F.broadcast(frequent_keys(events, on)), "__piece"
+    with_pieces = lambda df: df.withColumn("key_hash", F.xxhash64(*on)).join(frequent, "key_hash", "left")
+    dealt = F.when(F.col("pieces").isNull(), 0).otherwise(F.pmod(F.xxhash64(*events.columns), "pieces").cast("int"))
+    copies = F.explode(F.sequence(F.lit(0), F.coalesce("pieces", F.lit(1)) - 1))
+    rows = with_pieces(events).select(*events.columns, dealt.alias(piece))
+    return rows.join(with_pieces(mapping).select(*mapping.columns, copies.alias(piece)), [*on, piece], "left").drop(piece)
+
+
 def apply_mapping(
     events: DataFrame,
     mapping: DataFrame,
@@ -23,20 +52,22 @@ def apply_mapping(
     on_existing: str = KEEP,
     label: str = "op_id",
     where: Column | None = None,
+    in_pieces: bool = False,
 ) -> DataFrame:
     """Set op_id from ``mapping`` (unique on ``on``) for the rows whose ``on`` columns match.
 
     ``keep`` fills only NULL labels; ``overwrite`` replaces every matched row's
     label.  NULL labels in the mapping never change a row.  ``where`` limits the
     rows that may change.  The join is left outer, so no row is lost or added;
-    adaptive execution picks broadcast or shuffle by the mapping's real size and
-    splits hot keys.
+    adaptive execution picks broadcast or shuffle by the mapping's real size.
+    ``in_pieces`` looks for frequent keys first and deals their rows over tasks,
+    for mappings that are likely too large to broadcast.
     """
     if on_existing not in (KEEP, OVERWRITE):
         raise ValueError(f"on_existing must be {KEEP!r} or {OVERWRITE!r}, not {on_existing!r}")
     new = "__new_op_id"
     m = mapping.select(*on, F.col(label).alias(new))
-    joined = events.join(m, list(on), "left")
+    joined = join_in_pieces(events, m, on) if in_pieces else events.join(m, list(on), "left")
     old = F.col("op_id")
     value = F.coalesce(old, F.col(new)) if on_existing == KEEP else F.coalesce(F.col(new), old)
     if where is not None:

@@ -26,9 +26,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from oplabel.operators.catalog import CatalogStats, validate_catalog
+from oplabel.operators.catalog import CatalogStats
 from oplabel.operators.labelling import key_winners
-from oplabel.operators.matching import key_candidates, pending_key_set
+from oplabel.operators.matching import key_candidates, pending_key_set, prepare_catalog
 from oplabel.operators.resolve import best_operation_per_key
 from oplabel.operators.updates import KEEP, apply_mapping
 from oplabel.schema import ARRIVAL_SCHEMA, EVENT_COLUMNS, EVENT_KEY, KEY, STREAM_SCHEMA
@@ -145,7 +145,7 @@ def label_stream(
     depends only on its own key and the catalog, so the output does not depend
     on batch boundaries or restarts.  Returns the sink's rows.
     """
-    stats = validate_catalog(catalog)
+    stats = prepare_catalog(catalog)
     columns = STREAM_SCHEMA.fieldNames()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -204,7 +204,7 @@ def label_stream_overwrite(
     main labelling tool leaves when run once after each batch.  Returns that
     view over the sink.
     """
-    stats = validate_catalog(catalog)
+    stats = prepare_catalog(catalog)
     rows_sink = join_path(paths.sink, "rows")
     winners_sink = join_path(paths.sink, "winners")
 
@@ -240,7 +240,7 @@ def stream_label_changes(spark: SparkSession, source: str, catalog: DataFrame, p
     gives every row of its key so far the key's winner.  The rows that this can still happen to, and the changes, are
     kept in two tables with a few columns.  A relabelled row carries its key's winner for good, so it changes once.
     """
-    stats = validate_catalog(catalog)
+    stats = prepare_catalog(catalog)
     row = ["seq", "batch_no", *EVENT_KEY, *KEY, "op_id"]
     row_schema = T.StructType([ARRIVAL_SCHEMA[c] for c in row])
     sinks = {name: join_path(paths.sink, name) for name in ("winners", "rows", "changes")}

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from oplabel.operators.catalog import CatalogStats, validate_catalog
-from oplabel.operators.matching import key_candidates
+from oplabel.operators.catalog import CatalogStats
+from oplabel.operators.matching import key_candidates, prepare_catalog
 from oplabel.operators.resolve import best_operation_per_key, best_per_group
 from oplabel.schema import ARRIVAL_SCHEMA, EVENT_KEY, KEY
 from oplabel.streaming import jobs as streams
@@ -58,7 +58,7 @@ def assemble_requests(spark: SparkSession, source: str, catalog: DataFrame, path
     Every file in the folder ``source`` is one batch, and they are taken in the order of their times.  A record is
     written again when another stage of its request arrives, and the last one written holds.
     """
-    stats = validate_catalog(catalog)
+    stats = prepare_catalog(catalog)
     join = streams.join_path
     firsts, collected, records = (join(paths.sink, name) for name in ("firsts", "collected", "records"))
     arriving, assembling = join(paths.checkpoint, "arriving"), join(paths.checkpoint, "assembling")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from oplabel.operators.catalog import validate_catalog
+from oplabel.operators.matching import prepare_catalog
 from oplabel.schema import EVENT_KEY, STREAM_SCHEMA
 from oplabel.streaming import jobs as streams
 
@@ -64,7 +64,7 @@ def stream_hits_per_operation(
     Every row is labelled before repeats are dropped, since rows of one event can carry different labels.  A batch
     writes the counts that it changed, and the last ones written of each label hold.
     """
-    stats = validate_catalog(catalog)
+    stats = prepare_catalog(catalog)
     join = streams.join_path
     labelled, counts = join(paths.sink, "labelled"), join(paths.sink, "counts")
     labelling, counting = join(paths.checkpoint, "labelling"), join(paths.checkpoint, "counting")
