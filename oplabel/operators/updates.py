@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 KEEP = "keep"
 OVERWRITE = "overwrite"
+#: Frequent keys that a sketch looks for, at most; any others are joined like all keys.
+MOST_FREQUENT_KEYS = 10_000
 
 
 def _with_label(events: DataFrame, label: Column) -> DataFrame:
@@ -16,15 +18,15 @@ def _with_label(events: DataFrame, label: Column) -> DataFrame:
     return events.select(*cols)
 
 
-def frequent_keys(events: DataFrame, on: Sequence[str]) -> DataFrame:
+def frequent_keys(events: DataFrame, on: Sequence[str], tasks: int | None = None) -> DataFrame:
     """(key_hash, pieces) for each key that has more rows than a task's fair share, and how many shares it has.
 
-    One pass over the key columns fills a frequent-items sketch.  Fewer keys can be frequent than there are tasks, so
-    the result is small whatever the log's size.
+    ``tasks`` is the number of shuffle partitions unless given.  One pass over the key columns fills a frequent-items
+    sketch.  Fewer keys can be frequent than there are tasks, so the result is small whatever the log's size.
     """
-    tasks = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tracked = 8 << tasks.bit_length()
-    top = F.call_function("approx_top_k", F.xxhash64(*on), F.lit(tasks), F.lit(tracked)).alias("top")
+    tasks = tasks or int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most = min(tasks, MOST_FREQUENT_KEYS)
+    top = F.call_function("approx_top_k", F.xxhash64(*on), F.lit(most), F.lit(8 * most)).alias("top")
     found = events.agg(F.count("*").alias("n_rows"), top).first()
     share = max(1, found.n_rows // tasks)
     rows = [(item["item"], -(-item["count"] // share)) for item in found.top or [] if item["count"] > share]

@@ -647,7 +647,7 @@ def label_arrivals_and_export(
     """Take new arrivals into the log, label what is pending, and write update statements for the keys labelled."""
     catalog = read_catalog(spark, tables_dir)
     stats = validate_catalog(catalog)  # before anything is written
-    run = LabelRun(merge_stream_into_log(spark, tables_dir, paths), catalog, stats)
+    run = LabelRun(_snapshot(merge_stream_into_log(spark, tables_dir, paths), "merged-log"), catalog, stats)
     winners = run.winners.select(*KEY, "op_id")
     _report(reports, "labelled_log", apply_mapping(run.events, winners, KEY, OVERWRITE))
     statements = _snapshot(export.render_updates(export.chunk_mapping(winners)), "update-statements")

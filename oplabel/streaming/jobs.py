@@ -22,7 +22,7 @@ import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -113,17 +113,14 @@ def run_stream(stream: DataFrame, handler: Callable[[DataFrame, int], None], che
     query.awaitTermination()
 
 
-def read_sink(spark: SparkSession, sink: str, schema, but: str | None = None) -> DataFrame:
-    """All committed micro-batch outputs of a sink folder, ``but`` for those of one batch, without the folders' ids."""
+def read_sink(spark: SparkSession, sink: str, schema) -> DataFrame:
+    """All committed micro-batch outputs of a sink folder, without the folders' ids."""
     try:
-        df = spark.read.schema(schema).parquet(sink)
+        return spark.read.schema(schema).parquet(sink).select(*schema.fieldNames())
     except Exception as err:  # a sink no batch has written to yet
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return spark.createDataFrame([], schema)
         raise
-    if but:
-        df = df.filter(~F.col("_metadata.file_path").contains(but.split(sink)[-1].lstrip("/") + "/"))
-    return df.select(*schema.fieldNames())
 
 
 def label_batch(batch: DataFrame, catalog: DataFrame, stats: CatalogStats, on_existing: str = KEEP) -> DataFrame:
@@ -165,26 +162,23 @@ def merge_stream_into_log(
     """Insert arriving events whose (audit_id, stage) is new; never replace or repeat a row.
 
     Of several arrived rows of one key the one with the smallest ``seq`` is
-    inserted, whichever batch brought it.  A batch reads the log's keys once and
-    keeps only those that it brings itself, so the log isn't shuffled.
+    inserted, whichever batch brought it.  A batch reads only its own rows; the
+    log's keys are read once, when everything has arrived.
     Returns the merged log: the log's rows plus the inserted ones.
     """
-    log_keys = log.select(*EVENT_KEY)
     arrived = F.struct("seq", *EVENT_COLUMNS)
 
     def first_arrivals(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*EVENT_KEY).agg(F.min_by(arrived, "seq").alias("row")).select("row.*")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        first = first_arrivals(batch)
-        known = log_keys.join(first.select(*EVENT_KEY), EVENT_KEY, "left_semi")
-        write_batch(first.join(known, EVENT_KEY, "left_anti"), paths.sink, paths.checkpoint, batch_id)
+        write_batch(first_arrivals(batch), paths.sink, paths.checkpoint, batch_id)
 
     run_stream(read_event_stream(spark, source, files_per_batch), handle, paths.checkpoint)
     columns = ["seq", *EVENT_COLUMNS]
     schema = T.StructType([STREAM_SCHEMA[c] for c in columns])
-    inserted = first_arrivals(read_sink(spark, paths.sink, schema)).select(*EVENT_COLUMNS)
-    return log.select(*EVENT_COLUMNS).unionByName(inserted)
+    first = first_arrivals(read_sink(spark, paths.sink, schema)).select(*EVENT_COLUMNS)
+    return log.select(*EVENT_COLUMNS).unionByName(first.join(log.select(*EVENT_KEY), EVENT_KEY, "left_anti"))
 
 
 def label_stream_overwrite(
@@ -233,34 +227,46 @@ CHANGE_SCHEMA = T.StructType([
 ])
 
 
+def _changes(rows: DataFrame, winners: DataFrame, since: int) -> DataFrame:
+    """The ``rows`` that a pending row of a later batch relabels, for batches from ``since`` on.
+
+    A row changes with the first later batch that has a pending row of its key.  It is looked up once per key and batch,
+    so a frequent key costs a task as many rows as there are batches.
+    """
+    touched = rows.join(winners.withColumnRenamed("op_id", "new_op_id"), KEY)
+    batches = touched.groupBy(*KEY, "batch_no").agg(F.max(F.col("op_id").isNull()).alias("pending"))
+    later = Window.partitionBy(*KEY).orderBy(F.desc("batch_no")).rowsBetween(Window.unboundedPreceding, -1)
+    relabelled = batches.withColumn("relabelled_in", F.min(F.when(F.col("pending"), F.col("batch_no"))).over(later))
+    relabelled = relabelled.filter(~F.col("pending") & (F.col("relabelled_in") >= since)).drop("pending")
+    changed = touched.filter("op_id != new_op_id").withColumnRenamed("op_id", "old_op_id")
+    return changed.join(relabelled, [*KEY, "batch_no"]).select(*CHANGE_SCHEMA.fieldNames())
+
+
 def stream_label_changes(spark: SparkSession, source: str, catalog: DataFrame, paths: StreamPaths) -> DataFrame:
     """Which rows of earlier batches each arriving batch relabels under the overwrite rule.
 
-    Every file in the folder ``source`` is one batch, and they are taken in the order of their times.  A pending row
-    gives every row of its key so far the key's winner.  The rows that this can still happen to, and the changes, are
-    kept in two tables with a few columns.  A relabelled row carries its key's winner for good, so it changes once.
+    Every file in the folder ``source`` is one batch, and they are taken in the order of their times.  One stream
+    keeps a few columns of each batch.  A second one takes in all that came since its last run and appends the changes
+    to the trail, so patterns are matched and earlier rows are read once a run, not once a batch.
     """
     stats = prepare_catalog(catalog)
-    row = ["seq", "batch_no", *EVENT_KEY, *KEY, "op_id"]
-    row_schema = T.StructType([ARRIVAL_SCHEMA[c] for c in row])
-    sinks = {name: join_path(paths.sink, name) for name in ("winners", "rows", "changes")}
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        stream = f"{STREAM_DIR}{stream_id(spark, paths.checkpoint)}"
-        earlier = lambda name, schema: read_sink(
-            spark, join_path(sinks[name], stream), schema, but=join_path(sinks[name], f"{stream}/{BATCH_DIR}{batch_id}")
-        )
-        number = batch.agg(F.max("batch_no")).first()[0]
-        write_batch(key_winners(batch, catalog, stats).select(*KEY, "op_id"), sinks["winners"], paths.checkpoint, batch_id)
-        winners = spark.read.parquet(join_path(sinks["winners"], f"{stream}/{BATCH_DIR}{batch_id}")).withColumnRenamed("op_id", "new_op_id")
-        changeable = batch.filter(F.col("op_id").isNotNull()).select(*row).join(winners, KEY, "left_anti")
-        write_batch(changeable.select(*row), sinks["rows"], paths.checkpoint, batch_id)
-        changes = (
-            earlier("rows", row_schema).join(winners, KEY).filter("op_id != new_op_id")
-            .join(earlier("changes", CHANGE_SCHEMA).select("seq"), "seq", "left_anti")
-            .withColumns({"relabelled_in": F.lit(number).cast("long"), "old_op_id": F.col("op_id")})
-        )
-        write_batch(changes.select(*CHANGE_SCHEMA.fieldNames()), sinks["changes"], paths.checkpoint, batch_id)
-
-    run_stream(read_event_stream(spark, source, 1, ARRIVAL_SCHEMA), handle, paths.checkpoint)
-    return read_sink(spark, join_path(sinks["changes"], f"{STREAM_DIR}{stream_id(spark, paths.checkpoint)}"), CHANGE_SCHEMA)
+    row_schema = T.StructType([ARRIVAL_SCHEMA[c] for c in ("seq", "batch_no", *EVENT_KEY, *KEY, "op_id")])
+    rows, winners, changes = (join_path(paths.sink, name) for name in ("rows", "winners", "changes"))
+    arriving, tracing = join_path(paths.checkpoint, "arriving"), join_path(paths.checkpoint, "tracing")
+
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.select(*row_schema.fieldNames()), rows, arriving, batch_id)
+
+    def trace(new: DataFrame, batch_id: int) -> None:
+        first, last = new.agg(F.min("batch_no"), F.max("batch_no")).first()
+        if first is None:
+            return
+        write_batch(key_winners(new, catalog, stats).select(*KEY, "op_id"), winners, tracing, batch_id)
+        stored = spark.read.parquet(join_path(winners, f"{STREAM_DIR}{stream_id(spark, tracing)}/{BATCH_DIR}{batch_id}"))
+        known = read_sink(spark, rows, row_schema).filter(F.col("batch_no") <= last)
+        write_batch(_changes(known, stored, first), changes, tracing, batch_id)
+
+    make_folder(spark, rows)
+    run_stream(read_event_stream(spark, source, 1, ARRIVAL_SCHEMA), keep, arriving)
+    run_stream(spark.readStream.schema(row_schema).parquet(rows), trace, tracing)
+    return read_sink(spark, join_path(changes, f"{STREAM_DIR}{stream_id(spark, tracing)}"), CHANGE_SCHEMA)
