@@ -1,8 +1,10 @@
 """One record per request, assembled from stages that arrive in different batches, late or more than once.
 
-Two streams follow each other, and both keep what they know in Spark's state store, so a batch reads only its own rows.
-The first one passes on each (request, stage) once, when it first arrives.  The second one collects the stages of each
-request and writes the records that changed.  Its result doesn't depend on how the stages are cut into batches.
+Three streams follow each other.  The first one stores a few columns of each arriving batch and keeps no state, so many
+small batches cost little.  The other two take in all that came since their last run at once, and keep what they know in
+Spark's state store, so a run reads only its own rows.  One finds the first row of each (request, stage); the other
+collects the stages of each request and writes the records that changed.  The result doesn't depend on how the stages
+are cut into batches.
 """
 
 from __future__ import annotations
@@ -23,11 +25,12 @@ REQUESTS = "audit_id string, op_id string, stages array<string>, outcome string,
 
 
 def first_arrivals(arrivals: DataFrame) -> DataFrame:
-    """The first row of each (audit_id, stage), passed on by the batch that brings it and by no later one."""
-    seen = arrivals.groupBy(*EVENT_KEY).agg(
-        F.min_by(F.struct(*ARRIVED), F.struct("batch_no", "seq")).alias("first"), F.max("batch_no").alias("last_batch")
-    )
-    return seen.filter(F.col("first.batch_no") == F.col("last_batch")).select(*EVENT_KEY, "first.*")
+    """The first row of each (audit_id, stage).
+
+    One that arrives again in a later run is passed on again as it was, which changes nothing in ``collect_stages``.
+    """
+    first = F.min_by(F.struct(*ARRIVED), F.struct("batch_no", "seq")).alias("first")
+    return arrivals.groupBy(*EVENT_KEY).agg(first).select(*EVENT_KEY, "first.*")
 
 
 def collect_stages(firsts: DataFrame) -> DataFrame:
@@ -60,8 +63,16 @@ def assemble_requests(spark: SparkSession, source: str, catalog: DataFrame, path
     """
     stats = prepare_catalog(catalog)
     join = streams.join_path
-    firsts, collected, records = (join(paths.sink, name) for name in ("firsts", "collected", "records"))
-    arriving, assembling = join(paths.checkpoint, "arriving"), join(paths.checkpoint, "assembling")
+    arrived, firsts, collected, records = (join(paths.sink, name) for name in ("arrived", "first-rows", "collected", "records"))
+    storing, sifting, assembling = (join(paths.checkpoint, name) for name in ("storing", "sifting", "collecting"))
+    row = T.StructType([ARRIVAL_SCHEMA[c] for c in (*EVENT_KEY, *ARRIVED)])
+    stored_row = T.StructType([ARRIVAL_SCHEMA["seq"], *row])
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        streams.write_batch(batch.select(*stored_row.fieldNames()), arrived, storing, batch_id)
+
+    def sift(first: DataFrame, batch_id: int) -> None:
+        streams.write_batch(first, firsts, sifting, batch_id)
 
     def assemble(changed: DataFrame, batch_id: int) -> None:
         # Written first, so that the state is read and updated once.
@@ -70,13 +81,11 @@ def assemble_requests(spark: SparkSession, source: str, catalog: DataFrame, path
         requests = spark.read.schema(changed.schema).parquet(join(collected, batch))
         streams.write_batch(finish_records(requests, catalog, stats), records, assembling, batch_id)
 
-    streams.make_folder(spark, firsts)
+    for folder in (arrived, firsts):
+        streams.make_folder(spark, folder)
+    streams.run_stream(streams.read_event_stream(spark, source, 1, ARRIVAL_SCHEMA), store, storing)
     with state_on_disk(spark):
-        arrivals = streams.read_event_stream(spark, source, 1, ARRIVAL_SCHEMA)
-        streams.run_stream(
-            first_arrivals(arrivals), lambda new, batch_id: streams.write_batch(new, firsts, arriving, batch_id), arriving, "update"
-        )
-        row = T.StructType([ARRIVAL_SCHEMA[c] for c in (*EVENT_KEY, *ARRIVED)])
+        streams.run_stream(first_arrivals(spark.readStream.schema(stored_row).parquet(arrived)), sift, sifting, "update")
         streams.run_stream(collect_stages(spark.readStream.schema(row).parquet(firsts)), assemble, assembling, "update")
     own = join(records, f"{streams.STREAM_DIR}{streams.stream_id(spark, assembling)}")
     schema = T.StructType.fromDDL(REQUESTS)

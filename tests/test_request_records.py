@@ -61,6 +61,9 @@ def test_records_follow_their_stages_across_batches_and_restarts(spark, tmp_path
         uuid_of(3): (None, ["ResponseComplete"], "completed", 1, second),
         uuid_of(4): (None, ["RequestReceived"], "open", None, None),
     }
+    # Many small batches must not each open the state store: a run updates each state once.
+    stateful = [folder.parent for folder in (tmp_path / "checkpoint").glob("*/state")]
+    assert stateful and all(len(list(stream.glob("commits/[0-9]*"))) == 1 for stream in stateful)
     arrive(4)
     arrive(6)
     expected = {
