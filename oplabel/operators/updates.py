@@ -33,18 +33,20 @@ def frequent_keys(events: DataFrame, on: Sequence[str], tasks: int | None = None
     return events.sparkSession.createDataFrame(rows, "key_hash long, pieces int")
 
 
-def join_in_pieces(events: DataFrame, mapping: DataFrame, on: Sequence[str]) -> DataFrame:
+def join_in_pieces(events: DataFrame, mapping: DataFrame, on: Sequence[str], frequent: DataFrame | None = None) -> DataFrame:
     """``events`` left-joined with ``mapping``, the rows of frequent keys dealt over several tasks.
 
     Each piece of a key finds its own copy of the key's row in ``mapping``.  A row's piece follows from its values, so
-    a task that runs again deals it alike.
+    a task that runs again deals it alike.  A task holds its share of ``mapping`` in memory and lets the log's rows pass;
+    sorting them would take memory, and disk, for the whole rows.  ``frequent`` is what ``frequent_keys`` found, if known.
     """
-    frequent, piece = F.broadcast(frequent_keys(events, on)), "__piece"
+    frequent, piece = F.broadcast(frequent_keys(events, on) if frequent is None else frequent), "__piece"
     with_pieces = lambda df: df.withColumn("key_hash", F.xxhash64(*on)).join(frequent, "key_hash", "left")
     dealt = F.when(F.col("pieces").isNull(), 0).otherwise(F.pmod(F.xxhash64(*events.columns), "pieces").cast("int"))
     copies = F.explode(F.sequence(F.lit(0), F.coalesce("pieces", F.lit(1)) - 1))
     rows = with_pieces(events).select(*events.columns, dealt.alias(piece))
-    return rows.join(with_pieces(mapping).select(*mapping.columns, copies.alias(piece)), [*on, piece], "left").drop(piece)
+    labels = with_pieces(mapping).select(*mapping.columns, copies.alias(piece)).hint("shuffle_hash")
+    return rows.join(labels, [*on, piece], "left").drop(piece)
 
 
 def apply_mapping(
@@ -55,6 +57,7 @@ def apply_mapping(
     label: str = "op_id",
     where: Column | None = None,
     in_pieces: bool = False,
+    frequent: DataFrame | None = None,
 ) -> DataFrame:
     """Set op_id from ``mapping`` (unique on ``on``) for the rows whose ``on`` columns match.
 
@@ -63,13 +66,13 @@ def apply_mapping(
     rows that may change.  The join is left outer, so no row is lost or added;
     adaptive execution picks broadcast or shuffle by the mapping's real size.
     ``in_pieces`` looks for frequent keys first and deals their rows over tasks,
-    for mappings that are likely too large to broadcast.
+    for mappings that are likely too large to broadcast.  ``frequent`` names them if they are known.
     """
     if on_existing not in (KEEP, OVERWRITE):
         raise ValueError(f"on_existing must be {KEEP!r} or {OVERWRITE!r}, not {on_existing!r}")
     new = "__new_op_id"
     m = mapping.select(*on, F.col(label).alias(new))
-    joined = join_in_pieces(events, m, on) if in_pieces else events.join(m, list(on), "left")
+    joined = join_in_pieces(events, m, on, frequent) if in_pieces else events.join(m, list(on), "left")
     old = F.col("op_id")
     value = F.coalesce(old, F.col(new)) if on_existing == KEEP else F.coalesce(F.col(new), old)
     if where is not None:

@@ -63,3 +63,11 @@ def test_updates_in_pieces_equal_plain_ones(spark, plain_plans, on_existing):
 
 def test_an_empty_log_has_no_frequent_keys(spark):
     assert frequent_keys(events_df(spark, []), KEY).collect() == []
+
+
+def test_updates_do_not_sort_the_log(spark, plain_plans, hot_log):
+    updated = labelling.propagate_sibling_labels(hot_log.withColumn("op_id", F.when(F.col("id") < 9, F.lit("a"))))
+    joins = updated._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in joins and "SortMergeJoin [request_uri" not in joins
+    # Nine rows are labelled, three of them of the frequent key.
+    assert updated.filter("op_id = 'a'").count() == N // 3 + 6
