@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from oplabel.operators import labelling
 from oplabel.operators.updates import apply_mapping, frequent_keys, join_in_pieces
 from oplabel.schema import KEY
-from tests.golden import events_df
+from tests.golden import catalog_df, events_df, uuid_of
+from tests.test_keyed_log import shuffled_columns
 
 N = 30_000
 
@@ -71,3 +72,20 @@ def test_updates_do_not_sort_the_log(spark, plain_plans, hot_log):
     assert "ShuffledHashJoin" in joins and "SortMergeJoin [request_uri" not in joins
     # Nine rows are labelled, three of them of the frequent key.
     assert updated.filter("op_id = 'a'").count() == N // 3 + 6
+
+
+def test_labelling_single_requests_shuffles_the_log_once(spark, plain_plans):
+    # Made-up log: a sibling label, a pooled winner that also reaches a row without URI, and a request nobody chose.
+    log = events_df(spark, [
+        (1, "RequestReceived", "get", "/version", None), (1, "ResponseComplete", "get", None, None),
+        (2, "RequestReceived", "get", "/known", None), (3, "RequestReceived", "get", "/known", "b"),
+        (4, "RequestReceived", "get", "/version", None), (5, "RequestReceived", "get", "/known", "a"),
+    ])
+    chosen = spark.createDataFrame([(uuid_of(1),), (uuid_of(2),)], "audit_id string")
+    labelled = labelling.label_single_request(log, catalog_df(spark), chosen)
+    assert sum("user_agent" in columns for columns in shuffled_columns(labelled)) == 1
+    assert sorted((r.audit_id, r.stage, r.op_id) for r in labelled.collect()) == [
+        (uuid_of(1), "RequestReceived", "versionA"), (uuid_of(1), "ResponseComplete", "versionA"),
+        (uuid_of(2), "RequestReceived", "a"), (uuid_of(3), "RequestReceived", "b"),
+        (uuid_of(4), "RequestReceived", None), (uuid_of(5), "RequestReceived", "a"),
+    ]
