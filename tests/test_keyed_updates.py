@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from oplabel.operators import labelling
 from oplabel.operators.updates import apply_mapping, frequent_keys, join_in_pieces
+from oplabel.plans.jobs import LabelRun
 from oplabel.schema import KEY
 from tests.golden import catalog_df, events_df, uuid_of
 from tests.test_keyed_log import shuffled_columns
@@ -89,3 +90,10 @@ def test_labelling_single_requests_shuffles_the_log_once(spark, plain_plans):
         (uuid_of(2), "RequestReceived", "a"), (uuid_of(3), "RequestReceived", "b"),
         (uuid_of(4), "RequestReceived", None), (uuid_of(5), "RequestReceived", "a"),
     ]
+
+
+def test_a_labelling_run_deals_frequent_keys_over_tasks(spark, plain_plans, hot_log):
+    run = LabelRun(hot_log.withColumn("audit_id", F.col("id").cast("string")), catalog_df(spark))
+    plan = run.labelled()._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin [request_uri" in plan and "__piece" in plan
+    assert run.labelled().count() == N
