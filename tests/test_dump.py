@@ -189,3 +189,39 @@ def test_timestamps_are_parsed_to_utc(spark):
     assert [g.isoformat(timespec="microseconds") if g else None for g in got] == [
         (e + ".000000" if e and "." not in e else e) for _, e in cases
     ]
+
+
+def test_lines_of_shared_keys_are_found_without_shuffling_rows(spark):
+    # Made-up lines: two copies of one row, two rows that differ in which field is NULL, one row alone, two broken lines.
+    first, second, third = (f"00000000-0000-0000-0000-00000000000{i}" for i in (1, 2, 3))
+
+    def line(audit_id: str, testrun_id: str = "\\N", op_id: str = "\\N") -> str:
+        values = {"audit_id": audit_id, "testrun_id": testrun_id, "op_id": op_id, "user_agent": "\\N", "test_name": "\\N"}
+        filler = lambda c: "{}" if c in JSON_COLUMNS else "\\N" if c in TIMESTAMP_COLUMNS else "x"
+        return "\t".join(values.get(c, filler(c)) for c in EVENT_COLUMNS)
+
+    lines = [line(first), line(first), line(second, testrun_id="a"), line(second, op_id="a"), line(third), "broken", "broken"]
+    stored = dump.decode_lines(spark.createDataFrame(enumerate(lines), "line_no long, line string"), dump.EVENT_DUMP)
+    marked = dump.mark_stored_lines(stored.withColumn("row_id", F.col("line_no")), dump.EVENT_DUMP)
+    outcomes = {r.line_no: (r.reason, r.repeated) for r in marked.collect()}
+    assert outcomes == {
+        0: (None, False), 1: (None, True), 2: ("duplicate_key", False), 3: ("duplicate_key", True), 4: (None, False),
+        5: ("field_count", False), 6: ("field_count", False),
+    }
+
+
+def test_restoring_a_dump_does_not_shuffle_its_rows(spark, small_dir, tmp_path, monkeypatch):
+    """Every core gets a split of the files, so only digests of the rows need to move."""
+    path, plans, write = str(tmp_path / "dump"), [], jobs._snapshot
+    events = read_events(spark, small_dir)
+    files = events.repartition(spark.sparkContext.defaultParallelism)
+    dump.write_text(dump.encode_dump(files, EVENT_COLUMNS, TIMESTAMP_COLUMNS), path)
+
+    def noted(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df, name)
+
+    monkeypatch.setattr(jobs, "_snapshot", noted)
+    restored = jobs.clone_audit_log(spark, small_dir, dump_path=path)
+    assert restored.count() == events.count()
+    assert plans and not any("Exchange hashpartitioning" in plan or "RoundRobin" in plan for plan in plans)
