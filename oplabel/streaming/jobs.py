@@ -85,8 +85,17 @@ def _batch_complete(spark: SparkSession, path: str) -> bool:
 
 
 def stream_id(spark: SparkSession, checkpoint: str) -> str:
-    """The id that a stream keeps in its checkpoint from its first start on."""
-    return json.loads(spark.read.text(join_path(checkpoint, "metadata")).first()[0])["id"]
+    """The id that a stream keeps in its checkpoint from its first start on.
+
+    Every batch asks for it, so the small file is opened directly, which takes no Spark job.
+    """
+    jvm = spark.sparkContext._jvm
+    metadata = jvm.org.apache.hadoop.fs.Path(join_path(checkpoint, "metadata"))
+    opened = metadata.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(metadata)
+    try:
+        return json.loads(jvm.org.apache.commons.io.IOUtils.toString(opened, "UTF-8"))["id"]
+    finally:
+        opened.close()
 
 
 def write_batch(df: DataFrame, sink: str, checkpoint: str, batch_id: int) -> None:
@@ -255,7 +264,7 @@ def stream_label_changes(spark: SparkSession, source: str, catalog: DataFrame, p
     arriving, tracing = join_path(paths.checkpoint, "arriving"), join_path(paths.checkpoint, "tracing")
 
     def keep(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select(*row_schema.fieldNames()), rows, arriving, batch_id)
+        write_batch(batch, rows, arriving, batch_id)
 
     def trace(new: DataFrame, batch_id: int) -> None:
         first, last = new.agg(F.min("batch_no"), F.max("batch_no")).first()
@@ -267,6 +276,6 @@ def stream_label_changes(spark: SparkSession, source: str, catalog: DataFrame, p
         write_batch(_changes(known, stored, first), changes, tracing, batch_id)
 
     make_folder(spark, rows)
-    run_stream(read_event_stream(spark, source, 1, ARRIVAL_SCHEMA), keep, arriving)
+    run_stream(read_event_stream(spark, source, 1, row_schema), keep, arriving)
     run_stream(spark.readStream.schema(row_schema).parquet(rows), trace, tracing)
     return read_sink(spark, join_path(changes, f"{STREAM_DIR}{stream_id(spark, tracing)}"), CHANGE_SCHEMA)

@@ -89,3 +89,19 @@ def test_stream_hits_count_redeliveries_once_across_restarts(spark, small_dir, t
         F.count(F.lit(1)).alias("n_events"), F.count_distinct("audit_id").alias("n_requests")
     )
     assert got == _rows(expected)
+
+
+def test_finding_the_id_of_a_stream_takes_no_job(spark, small_dir, tmp_path):
+    """Every batch asks for the id, so a job for it would cost as much as storing a small batch."""
+    source = str(tmp_path / "source")
+    read_stream_table(spark, small_dir).limit(5).write.parquet(source)
+    checkpoint = str(tmp_path / "checkpoint")
+    streams.run_stream(streams.read_event_stream(spark, source), lambda batch, batch_id: None, checkpoint)
+    context = spark.sparkContext
+    context.setJobGroup("stream-id", "look up the id of a stream")
+    try:
+        found = streams.stream_id(spark, checkpoint)
+        jobs_of_all = context.statusTracker().getJobIdsForGroup("stream-id")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert found in (tmp_path / "checkpoint" / "metadata").read_text() and not list(jobs_of_all)
